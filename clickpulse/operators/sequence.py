@@ -62,4 +62,4 @@ def with_partition_offsets(df: DataFrame) -> DataFrame:
     within that partition), without a shuffle."""
     mono = F.monotonically_increasing_id()
     return df.select("*", F.spark_partition_id().alias("partition"),
-                     F.bitwiseAND(mono, F.lit((1 << 33) - 1)).alias("offset"))
+                     mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"))

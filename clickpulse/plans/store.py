@@ -198,3 +198,20 @@ SELECT doc_id AS category, sum(total_units)::BIGINT AS total_units, sum(total_re
        count(*)::BIGINT AS batches
 FROM ({_partials_sql('category', 'total_units:BIGINT,total_revenue:DOUBLE')}) GROUP BY doc_id
 """
+
+
+def write_index(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Route the write log to one index per KPI: the latest document per key
+    for keyed targets, every revision for time series; returns documents per
+    index and operation."""
+    from clickpulse.sources.search_index import write_index_folder
+
+    writes = kpi_writes(spark, base)
+    keyed = (kpi_log.materialize_store(writes)
+             .select("index_name", F.lit("upsert").alias("operation"), "doc_id", "source"))
+    series = (writes.where(F.col("operation") == F.lit("index"))
+              .select("index_name", "operation", "doc_id", "source"))
+    folder = folder or run_folder(spark, "indices")
+    write_index_folder(keyed.unionByName(series), folder)
+    return (spark.read.parquet(folder).groupBy("index", "operation")
+            .agg(F.count(F.lit(1)).alias("documents")))

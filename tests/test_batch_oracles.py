@@ -57,3 +57,11 @@ def test_matches_sql(spark, job, sql, scale):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, base), base, sql)
+
+
+def test_zipf_weights_sql(spark):
+    import os
+
+    from clickpulse.plans import generation
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(generation.zipf_weights(spark, base), base, generation.ZIPF_WEIGHTS_SQL)
