@@ -70,9 +70,9 @@ def read_table(spark: SparkSession, out: str, table: str) -> DataFrame:
     return store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
 
 
-def _write(rows: DataFrame, out: str, table: str, batch_id: int) -> None:
+def _write(rows: DataFrame, out: str, table: str, batch_id: int) -> tuple[DataFrame, int]:
     cols = [f.name for f in TABLES[table].schema.fields]
-    store.write_batch(rows.select(*cols), table_folder(out, table), batch_id)
+    return store.write_batch(rows.select(*cols), table_folder(out, table), batch_id)
 
 
 # --- streaming aggregates (the stateful part of each query) -----------------
@@ -107,18 +107,6 @@ def rps_windows(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
 
 # --- per-batch handlers (what each micro-batch writes) ----------------------
 
-def _guarded(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Persist the micro-batch once, skip it when empty, always unpersist."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 def item_handler(out: str, scope: str = "cumulative") -> Callable[[DataFrame, int], None]:
     """Store the changed per-second counts, then refresh the stats of the
     items they touch.  ``scope="batch"`` instead computes the stats over the
@@ -128,19 +116,24 @@ def item_handler(out: str, scope: str = "cumulative") -> Callable[[DataFrame, in
         if scope == "batch":
             _write(kpis.item_stats(changed), out, "item", batch_id)
             return
-        _write(changed, out, "item_counts", batch_id)
-        touched = changed.select("item_id").distinct()
+        written, n = _write(changed, out, "item_counts", batch_id)
+        if not n:
+            return
+        touched = written.select("item_id").distinct()
         counts = read_table(spark, out, "item_counts").join(touched, "item_id", "left_semi")
         _write(kpis.item_stats(counts), out, "item", batch_id)
-    return _guarded(handle)
+    return handle
 
 
 def user_handler(out: str) -> Callable[[DataFrame, int], None]:
-    """Store changed per-user totals, then the global mean over all users."""
+    """Store changed per-user totals, then the global mean over all users;
+    an empty micro-batch writes nothing."""
     def handle(changed: DataFrame, batch_id: int) -> None:
-        _write(changed, out, "user", batch_id)
-        _write(kpis.avg_per_user(read_table(changed.sparkSession, out, "user")), out, "avg", batch_id)
-    return _guarded(handle)
+        spark = changed.sparkSession
+        _, n = _write(changed, out, "user", batch_id)
+        if n:
+            _write(kpis.avg_per_user(read_table(spark, out, "user")), out, "avg", batch_id)
+    return handle
 
 
 def funnel_handler(out: str) -> Callable[[DataFrame, int], None]:
@@ -149,12 +142,14 @@ def funnel_handler(out: str) -> Callable[[DataFrame, int], None]:
         rated = (changed.withColumn("cr_view_click", safe_ratio("click", "view"))
                  .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
         _write(rated, out, "funnel", batch_id)
-    return _guarded(handle)
+    return handle
 
 
 def upsert_handler(out: str, table: str) -> Callable[[DataFrame, int], None]:
     """Store the changed rows as they are."""
-    return _guarded(lambda changed, batch_id: _write(changed, out, table, batch_id))
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        _write(changed, out, table, batch_id)
+    return handle
 
 
 @dataclass(frozen=True)
@@ -177,12 +172,16 @@ KPI_STREAMS: dict[str, StreamKpi] = {
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk and
-    is snapshotted to the checkpoint) unless a provider is already chosen."""
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) with
+    changelog checkpointing, so a commit uploads only the changed keys rather
+    than a snapshot of the whole store.  Settings already made are kept."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
 
 
 def start_kpi(decoded: DataFrame, kpi: str, out: str, checkpoint: str, available_now: bool = False,
@@ -217,12 +216,15 @@ def per_batch_handler(out: str) -> Callable[[DataFrame, int], None]:
     """The per-batch scope: user, average, funnel and category values taken
     from each micro-batch alone, each overwriting the key's stored row."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = kpis.user_totals(batch)
-        _write(users, out, "user", batch_id)
-        _write(kpis.avg_per_user(users), out, "avg", batch_id)
-        _write(kpis.funnel(batch), out, "funnel", batch_id)
-        _write(kpis.category_sales(batch), out, "category", batch_id)
-    return _guarded(handle)
+        batch.persist()
+        try:
+            users, _ = _write(kpis.user_totals(batch), out, "user", batch_id)
+            _write(kpis.avg_per_user(users), out, "avg", batch_id)
+            _write(kpis.funnel(batch), out, "funnel", batch_id)
+            _write(kpis.category_sales(batch), out, "category", batch_id)
+        finally:
+            batch.unpersist()
+    return handle
 
 
 def start_per_batch(decoded: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

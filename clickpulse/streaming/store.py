@@ -1,32 +1,61 @@
 """A keyed KPI table on plain Parquet, written once per micro-batch.
 
-Each micro-batch writes its changed rows into the partition ``batch_id=N``
-with dynamic partition overwrite.  Writing batch N again (a retried or
-replayed batch) replaces exactly that partition, so the table is unchanged;
-readers take the row of the largest batch id per key.  ``compact`` folds the
-partitions into one snapshot partition when the log grows long.
+Each micro-batch writes its changed rows into the folder ``batch_id=N``,
+replacing that folder.  Writing batch N again (a retried or replayed batch)
+replaces exactly that folder, so the table is unchanged; readers take the row
+of the largest batch id per key.  ``compact`` folds the partitions into one
+snapshot when the log grows long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of ``folder`` with ``rows``."""
-    (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(folder))
+def partition_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, int]:
+    """Replace partition ``batch_id`` of ``folder`` with ``rows``; return the
+    written rows (read back from storage) and their count.
+
+    Later steps of the same micro-batch read what was written instead of
+    recomputing the plan that produced it, so that plan (a stateful
+    streaming aggregate) runs exactly once.  The count is observed while
+    writing, without another job.  An empty result leaves no partition.
+    """
+    spark = rows.sparkSession
+    path = partition_path(folder, batch_id)
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    n = int(seen.get["n"])
+    if n == 0:
+        _delete(spark, path)
+    return spark.read.schema(rows.schema).parquet(path) if n else rows.limit(0), n
+
+
+def _fs_path(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    fs, path = _fs_path(spark, folder)
+    return fs.exists(path)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Remove a partition folder this module has just written."""
+    fs, path = _fs_path(spark, folder)
+    fs.delete(path, True)
 
 
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
