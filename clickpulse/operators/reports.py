@@ -5,6 +5,11 @@ Top-k never ranks the whole table: ``orderBy(...).limit(k)`` becomes a
 ``TakeOrderedAndProject`` that keeps k rows per task.  The rest is found with
 an anti join against those k keys (a side of exactly k rows, safe to
 broadcast) and folded into one aggregate row.
+
+A report reads its per-key input several times (top rows, the rest, the
+keys to exclude).  That input is an aggregate over the event table, so it is
+first checkpointed to the shared folder: the events are scanned and shuffled
+once, and every later pass reads the small per-key result.
 """
 
 from __future__ import annotations
@@ -27,6 +32,15 @@ def top_k(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(ranked).cast("int"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage,
+    so several passes over it do not recompute the plan behind it."""
+    from clickpulse.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def top_k_with_other(df: DataFrame, key: str, value: str, k: int,
                      rest: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
     """Top k by ``value`` (ties by ``key``) plus one ``Other`` row, rank k+1,
@@ -34,6 +48,7 @@ def top_k_with_other(df: DataFrame, key: str, value: str, k: int,
     ``rest`` (default: sum of ``value``).  No Other row when nothing remains.
     """
     rest = rest or {value: F.sum}
+    df = materialize(df.select(key, *dict.fromkeys([value, *rest])))
     top = top_k(df, key, value, k)
     others = df.join(F.broadcast(top.select(key)), key, "left_anti")
     other_row = (others.agg(F.count(F.lit(1)).alias("_n"), *[fn(c).alias(c) for c, fn in rest.items()])
@@ -88,6 +103,7 @@ def peak_event_rate(rate: DataFrame) -> DataFrame:
     that single broadcast row and aggregated again, which yields exactly one
     row even when there is no second.
     """
+    rate = materialize(rate)
     peak = rate.agg(F.max("rps").alias("peak_rps"))
     return (rate.join(F.broadcast(peak), F.col("rps") == F.col("peak_rps"))
             .agg(F.min("window_start").alias("window_start"), F.max("peak_rps").alias("peak_rps"),
