@@ -89,6 +89,37 @@ def funnel_counts(decoded: DataFrame) -> DataFrame:
     return kpis.funnel_counts(decoded)
 
 
+def keyed_totals(decoded: DataFrame) -> DataFrame:
+    """Per-user, per-item funnel and per-category running totals in one
+    stateful aggregate.
+
+    Each event becomes up to three rows of one shape, (kind, key, counters),
+    and a single ``groupBy(kind, key)`` keeps every running total.  One query
+    and one state store then serve three KPI tables, instead of three queries
+    each reading and decoding the topic.
+    """
+    step = {s: (F.col("interaction_type") == F.lit(s)).cast("long") for s in ("view", "click", "add_to_cart",
+                                                                              "purchase")}
+    is_purchase = F.col("interaction_type") == F.lit(kpis.PURCHASE)
+    zero, none = F.lit(0).cast("long"), F.lit(None).cast("double")
+
+    def row(kind: str, key, events, view, click, cart, purchase, units, revenue):
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), events.alias("events"),
+                        view.alias("view"), click.alias("click"), cart.alias("add_to_cart"),
+                        purchase.alias("purchase"), units.alias("units"), revenue.alias("revenue"))
+
+    rows = F.array(
+        row("user", F.col("user_id"), F.lit(1).cast("long"), zero, zero, zero, zero, zero, none),
+        row("item", F.col("item_id"), F.lit(1).cast("long"), step["view"], step["click"], step["add_to_cart"],
+            step["purchase"], zero, none),
+        row("category", F.when(is_purchase, F.col("category")), zero, zero, zero, zero, zero,
+            F.lit(1).cast("long"), F.when(is_purchase, F.col("price_usd"))),
+    )
+    counters = ("events", "view", "click", "add_to_cart", "purchase", "units", "revenue")
+    return (decoded.select(F.inline(rows)).where(F.col("key").isNotNull())
+            .groupBy("kind", "key").agg(*[F.sum(c).alias(c) for c in counters]))
+
+
 def active_user_windows(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return kpis.active_users(decoded.withWatermark("timestamp", delay), exact=False, rsd=SKETCH_RSD)
 
@@ -145,6 +176,33 @@ def funnel_handler(out: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
+    """Split the changed keyed totals into the user, funnel and category
+    tables, then refresh the global mean over all users."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed.persist()
+        try:
+            kind = F.col("kind")
+            users = changed.where(kind == "user").select(F.col("key").alias("user_id"),
+                                                         F.col("events").alias("total_interactions"))
+            funnel = (changed.where(kind == "item")
+                      .select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase")
+                      .withColumn("cr_view_click", safe_ratio("click", "view"))
+                      .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
+            category = changed.where(kind == "category").select(
+                F.col("key").alias("category"), F.col("units").alias("total_units"),
+                F.col("revenue").alias("total_revenue"))
+            _, n_users = _write(users, out, "user", batch_id)
+            _write(funnel, out, "funnel", batch_id)
+            _write(category, out, "category", batch_id)
+        finally:
+            changed.unpersist()
+        if n_users:
+            _write(kpis.avg_per_user(read_table(spark, out, "user")), out, "avg", batch_id)
+    return handle
+
+
 def upsert_handler(out: str, table: str) -> Callable[[DataFrame, int], None]:
     """Store the changed rows as they are."""
     def handle(changed: DataFrame, batch_id: int) -> None:
@@ -168,8 +226,12 @@ KPI_STREAMS: dict[str, StreamKpi] = {
     "revenue": StreamKpi(revenue_windows, lambda out: upsert_handler(out, "revenue"), ("revenue",)),
     "category": StreamKpi(category_totals, lambda out: upsert_handler(out, "category"), ("category",)),
     "rps": StreamKpi(rps_windows, lambda out: upsert_handler(out, "rps"), ("rps",)),
+    "totals": StreamKpi(keyed_totals, totals_handler, ("user", "avg", "funnel", "category")),
 }
 
+# The whole job: every KPI table, from five queries.
+ALL_QUERIES: tuple[str, ...] = ("item", "totals", "active_users", "revenue", "rps")
+
 
 def prefer_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk) with
@@ -207,9 +269,10 @@ def start_kpi(decoded: DataFrame, kpi: str, out: str, checkpoint: str, available
 
 
 def start_all(decoded: DataFrame, out: str, checkpoints: str, **trigger) -> list[StreamingQuery]:
-    """Fan one decoded stream out to all KPI tables, one query and one
-    checkpoint per KPI."""
-    return [start_kpi(decoded, kpi, out, f"{checkpoints.rstrip('/')}/{kpi}", **trigger) for kpi in KPI_STREAMS]
+    """Fan one decoded stream out to all eight KPI tables: the windowed KPIs
+    each have their own query, the keyed totals share one; every query has
+    its own checkpoint."""
+    return [start_kpi(decoded, kpi, out, f"{checkpoints.rstrip('/')}/{kpi}", **trigger) for kpi in ALL_QUERIES]
 
 
 def per_batch_handler(out: str) -> Callable[[DataFrame, int], None]:

@@ -64,9 +64,13 @@ def _secs(df):
             else (r.window_start - T0).total_seconds(): r[1] for r in df.collect()}
 
 
-def test_cumulative_tables(spark, topic_folder, tmp_path):
+SEPARATE = ("item", "user", "funnel", "active_users", "revenue", "category", "rps")
+
+
+@pytest.mark.parametrize("queries", [SEPARATE, kpi_streams.ALL_QUERIES], ids=["one_query_per_kpi", "shared_totals"])
+def test_cumulative_tables(spark, topic_folder, tmp_path, queries):
     tmp = str(tmp_path)
-    for kpi in kpi_streams.KPI_STREAMS:
+    for kpi in queries:
         out = _run(spark, topic_folder, tmp, kpi)
     def read(t):
         return kpi_streams.read_table(spark, out, t)
