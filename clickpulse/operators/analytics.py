@@ -74,3 +74,15 @@ def arrival_lag_percentiles(events: DataFrame, fractions: tuple[float, ...] = (0
               .select(utc_date("timestamp").alias("day"), seconds_between("received_at", "timestamp").alias("lag")))
     return (lagged.groupBy("day").agg(F.count(F.lit(1)).alias("row_count"), q.alias("_q"))
             .select("day", "row_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+
+
+def hourly_funnel(events: DataFrame) -> DataFrame:
+    """Per hour of event time: events of each funnel step and purchases per
+    view, to see traffic peaks such as a flash sale in conversion terms."""
+    from clickpulse.functions.columns import safe_ratio, step_count
+    from clickpulse.schema import STEPS
+
+    return (events.where(F.col("timestamp").isNotNull())
+            .groupBy(epoch_floor("timestamp", 3600).alias("hour_start"))
+            .agg(*[step_count(s).alias(s) for s in STEPS])
+            .withColumn("cr_view_purchase", safe_ratio("purchase", "view")))

@@ -65,3 +65,15 @@ def view_to_purchase_time(events: DataFrame) -> DataFrame:
     )
     return (per_session.where(F.col("first_view").isNotNull() & F.col("first_purchase").isNotNull())
             .withColumn("seconds", seconds_between("first_purchase", "first_view")))
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per item: sessions that added to cart, how many of them purchased, and
+    the share of carted sessions that left without buying."""
+    per_session = session_steps(events.where(F.col("item_id").isNotNull()), "item_id")
+    carted = per_session.where(F.col("add_to_cart") == 1)
+    return (carted.groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("cart_sessions"),
+                 F.sum("purchase").cast("long").alias("purchased_sessions"))
+            .withColumn("abandonment_rate",
+                        F.lit(1.0) - F.col("purchased_sessions").cast("double") / F.col("cart_sessions")))

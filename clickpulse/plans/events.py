@@ -326,3 +326,36 @@ SELECT session_id, item_id, first_view, first_purchase,
        (epoch_us(first_purchase) - epoch_us(first_view)) / 1e6 AS seconds
 FROM s WHERE first_view IS NOT NULL AND first_purchase IS NOT NULL
 """
+
+
+def cart_abandonment(spark: SparkSession, base: str) -> DataFrame:
+    """Per item: carted sessions, purchased ones and the abandonment rate."""
+    return sessions.cart_abandonment(shop_events(spark, base, ["item_id", "session_id", "interaction_type"]))
+
+
+CART_ABANDONMENT_SQL = """
+WITH s AS (
+  SELECT item_id, session_id,
+         bool_or(interaction_type = 'add_to_cart') AS carted, bool_or(interaction_type = 'purchase') AS bought
+  FROM shop_events WHERE item_id IS NOT NULL AND session_id IS NOT NULL GROUP BY item_id, session_id)
+SELECT item_id, count(*)::BIGINT AS cart_sessions, count(*) FILTER (WHERE bought)::BIGINT AS purchased_sessions,
+       1.0 - (count(*) FILTER (WHERE bought))::DOUBLE / count(*) AS abandonment_rate
+FROM s WHERE carted GROUP BY item_id
+"""
+
+
+def hourly_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour: events of each funnel step and purchases per view."""
+    return analytics.hourly_funnel(shop_events(spark, base, ["interaction_type", "timestamp"]))
+
+
+HOURLY_FUNNEL_SQL = """
+SELECT to_timestamp(epoch_us("timestamp") // 3600000000 * 3600) AS hour_start,
+       count(*) FILTER (WHERE interaction_type = 'view')::BIGINT AS "view",
+       count(*) FILTER (WHERE interaction_type = 'click')::BIGINT AS "click",
+       count(*) FILTER (WHERE interaction_type = 'add_to_cart')::BIGINT AS "add_to_cart",
+       count(*) FILTER (WHERE interaction_type = 'purchase')::BIGINT AS "purchase",
+       (count(*) FILTER (WHERE interaction_type = 'purchase'))::DOUBLE
+         / nullif(count(*) FILTER (WHERE interaction_type = 'view'), 0) AS cr_view_purchase
+FROM shop_events WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""

@@ -31,6 +31,8 @@ CASES = [
     (events.session_funnel, events.SESSION_FUNNEL_SQL),
     (events.session_depth, events.SESSION_DEPTH_SQL),
     (events.view_to_purchase_time, events.VIEW_TO_PURCHASE_TIME_SQL),
+    (events.cart_abandonment, events.CART_ABANDONMENT_SQL),
+    (events.hourly_funnel, events.HOURLY_FUNNEL_SQL),
     (quality.dedup_events, quality.DEDUP_EVENTS_SQL),
     (quality.unknown_references, quality.UNKNOWN_REFERENCES_SQL),
     (quality.items_never_viewed, quality.ITEMS_NEVER_VIEWED_SQL),
