@@ -49,6 +49,7 @@ TABLES: dict[str, Table] = {t.name: t for t in [
                                        ("total_interactions", _LONG))),
     Table("user", ("user_id",), _schema(("user_id", _STR), ("total_interactions", _LONG))),
     Table("avg", ("doc_id",), _schema(("doc_id", _STR), ("avg_interactions_per_user", _DOUBLE))),
+    Table("user_count", ("doc_id",), _schema(("doc_id", _STR), ("users", _LONG), ("records", _LONG))),
     Table("funnel", ("item_id",), _schema(("item_id", _STR), ("view", _LONG), ("click", _LONG),
                                          ("add_to_cart", _LONG), ("purchase", _LONG),
                                          ("cr_view_click", _DOUBLE), ("cr_click_purchase", _DOUBLE))),
@@ -81,15 +82,11 @@ def item_second_counts(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return kpis.item_counts(decoded.withWatermark("timestamp", delay))
 
 
-def user_counts(decoded: DataFrame) -> DataFrame:
-    return kpis.user_totals(decoded)
-
-
 def funnel_counts(decoded: DataFrame) -> DataFrame:
     return kpis.funnel_counts(decoded)
 
 
-def keyed_totals(decoded: DataFrame) -> DataFrame:
+def keyed_totals(decoded: DataFrame, kinds: tuple[str, ...] = ("user", "item", "category")) -> DataFrame:
     """Per-user, per-item funnel and per-category running totals in one
     stateful aggregate.
 
@@ -97,6 +94,12 @@ def keyed_totals(decoded: DataFrame) -> DataFrame:
     and a single ``groupBy(kind, key)`` keeps every running total.  One query
     and one state store then serve three KPI tables, instead of three queries
     each reading and decoding the topic.
+
+    With users, a ``global`` row counts every event that has a user (one key,
+    pre-combined on each task), and each key keeps the first and last batch
+    time it was seen in: a user whose two are equal is new in this batch.
+    That keeps the mean events per user up to date without reading the user
+    table.
     """
     step = {s: (F.col("interaction_type") == F.lit(s)).cast("long") for s in ("view", "click", "add_to_cart",
                                                                               "purchase")}
@@ -108,16 +111,28 @@ def keyed_totals(decoded: DataFrame) -> DataFrame:
                         view.alias("view"), click.alias("click"), cart.alias("add_to_cart"),
                         purchase.alias("purchase"), units.alias("units"), revenue.alias("revenue"))
 
-    rows = F.array(
-        row("user", F.col("user_id"), F.lit(1).cast("long"), zero, zero, zero, zero, zero, none),
-        row("item", F.col("item_id"), F.lit(1).cast("long"), step["view"], step["click"], step["add_to_cart"],
-            step["purchase"], zero, none),
-        row("category", F.when(is_purchase, F.col("category")), zero, zero, zero, zero, zero,
-            F.lit(1).cast("long"), F.when(is_purchase, F.col("price_usd"))),
-    )
+    one = F.lit(1).cast("long")
+    by_kind = {
+        "user": [row("user", F.col("user_id"), one, zero, zero, zero, zero, zero, none),
+                 row("global", F.when(F.col("user_id").isNotNull(), F.lit("global")), one,
+                     zero, zero, zero, zero, zero, none)],
+        "item": [row("item", F.col("item_id"), one, step["view"], step["click"], step["add_to_cart"],
+                     step["purchase"], zero, none)],
+        "category": [row("category", F.when(is_purchase, F.col("category")), zero, zero, zero, zero, zero,
+                         one, F.when(is_purchase, F.col("price_usd")))],
+    }
+    rows = F.array(*[r for k in kinds for r in by_kind[k]])
     counters = ("events", "view", "click", "add_to_cart", "purchase", "units", "revenue")
-    return (decoded.select(F.inline(rows)).where(F.col("key").isNotNull())
-            .groupBy("kind", "key").agg(*[F.sum(c).alias(c) for c in counters]))
+    return (decoded.select(F.inline(rows), F.current_timestamp().alias("_batch_time"))
+            .where(F.col("key").isNotNull())
+            .groupBy("kind", "key")
+            .agg(*[F.sum(c).alias(c) for c in counters],
+                 F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen")))
+
+
+def user_totals_stream(decoded: DataFrame) -> DataFrame:
+    """Running per-user totals (and the global record count) alone."""
+    return keyed_totals(decoded, kinds=("user",))
 
 
 def active_user_windows(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -156,14 +171,39 @@ def item_handler(out: str, scope: str = "cumulative") -> Callable[[DataFrame, in
     return handle
 
 
+def _write_users(changed: DataFrame, out: str, batch_id: int) -> None:
+    """Store changed per-user totals, then update the user count and the
+    global mean; a micro-batch without users writes nothing.
+
+    users = the previous batch's count + users first seen in this batch;
+    records = the running count of events with a user.  Both come from one
+    aggregate over the changed rows; the user table is never re-read.
+    """
+    spark = changed.sparkSession
+    kind = F.col("kind")
+    users = changed.where(kind == "user").select(F.col("key").alias("user_id"),
+                                                 F.col("events").alias("total_interactions"))
+    _, n = _write(users, out, "user", batch_id)
+    if not n:
+        return
+    new_users, records = changed.agg(
+        F.count_if((kind == "user") & (F.col("first_seen") == F.col("last_seen"))),
+        F.max(F.when(kind == "global", F.col("events")))).first()
+    previous = store.latest_before(spark, table_folder(out, "user_count"), TABLES["user_count"].schema, batch_id)
+    total_users = (previous["users"] if previous else 0) + int(new_users)
+    rows = spark.createDataFrame([("global", total_users, int(records))], TABLES["user_count"].schema)
+    _write(rows, out, "user_count", batch_id)
+    _write(spark.createDataFrame([("global", records / total_users)], TABLES["avg"].schema), out, "avg", batch_id)
+
+
 def user_handler(out: str) -> Callable[[DataFrame, int], None]:
-    """Store changed per-user totals, then the global mean over all users;
-    an empty micro-batch writes nothing."""
+    """Store changed per-user totals and the global mean."""
     def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        _, n = _write(changed, out, "user", batch_id)
-        if n:
-            _write(kpis.avg_per_user(read_table(spark, out, "user")), out, "avg", batch_id)
+        changed.persist()
+        try:
+            _write_users(changed, out, batch_id)
+        finally:
+            changed.unpersist()
     return handle
 
 
@@ -180,12 +220,9 @@ def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
     """Split the changed keyed totals into the user, funnel and category
     tables, then refresh the global mean over all users."""
     def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
         changed.persist()
         try:
             kind = F.col("kind")
-            users = changed.where(kind == "user").select(F.col("key").alias("user_id"),
-                                                         F.col("events").alias("total_interactions"))
             funnel = (changed.where(kind == "item")
                       .select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase")
                       .withColumn("cr_view_click", safe_ratio("click", "view"))
@@ -193,13 +230,11 @@ def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
             category = changed.where(kind == "category").select(
                 F.col("key").alias("category"), F.col("units").alias("total_units"),
                 F.col("revenue").alias("total_revenue"))
-            _, n_users = _write(users, out, "user", batch_id)
             _write(funnel, out, "funnel", batch_id)
             _write(category, out, "category", batch_id)
+            _write_users(changed, out, batch_id)
         finally:
             changed.unpersist()
-        if n_users:
-            _write(kpis.avg_per_user(read_table(spark, out, "user")), out, "avg", batch_id)
     return handle
 
 
@@ -220,13 +255,13 @@ class StreamKpi:
 
 KPI_STREAMS: dict[str, StreamKpi] = {
     "item": StreamKpi(item_second_counts, item_handler, ("item", "item_counts")),
-    "user": StreamKpi(user_counts, user_handler, ("user", "avg")),
+    "user": StreamKpi(user_totals_stream, user_handler, ("user", "avg", "user_count")),
     "funnel": StreamKpi(funnel_counts, funnel_handler, ("funnel",)),
     "active_users": StreamKpi(active_user_windows, lambda out: upsert_handler(out, "active_users"), ("active_users",)),
     "revenue": StreamKpi(revenue_windows, lambda out: upsert_handler(out, "revenue"), ("revenue",)),
     "category": StreamKpi(category_totals, lambda out: upsert_handler(out, "category"), ("category",)),
     "rps": StreamKpi(rps_windows, lambda out: upsert_handler(out, "rps"), ("rps",)),
-    "totals": StreamKpi(keyed_totals, totals_handler, ("user", "avg", "funnel", "category")),
+    "totals": StreamKpi(keyed_totals, totals_handler, ("user", "avg", "user_count", "funnel", "category")),
 }
 
 # The whole job: every KPI table, from five queries.

@@ -110,7 +110,8 @@ def test_per_batch_scope(spark, topic_folder, tmp_path):
 
 def test_empty_batch_writes_nothing(spark, tmp_path):
     out = str(tmp_path / "tables")
-    empty = spark.createDataFrame([], "user_id string, total_interactions long")
+    empty = spark.createDataFrame([], "kind string, key string, events long, first_seen timestamp, "
+                                      "last_seen timestamp")
     kpi_streams.user_handler(out)(empty, 0)
     assert kpi_streams.read_table(spark, out, "user").count() == 0
     assert kpi_streams.read_table(spark, out, "avg").count() == 0
