@@ -12,6 +12,7 @@ checkpoint, which holds source offsets and state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,6 +51,9 @@ TABLES: dict[str, Table] = {t.name: t for t in [
     Table("user", ("user_id",), _schema(("user_id", _STR), ("total_interactions", _LONG))),
     Table("avg", ("doc_id",), _schema(("doc_id", _STR), ("avg_interactions_per_user", _DOUBLE))),
     Table("user_count", ("doc_id",), _schema(("doc_id", _STR), ("users", _LONG), ("records", _LONG))),
+    Table("item_closed", ("item_id",), _schema(("item_id", _STR), ("max_per_sec", _LONG), ("min_per_sec", _LONG),
+                                              ("total_interactions", _LONG))),
+    Table("item_marks", ("doc_id",), _schema(("doc_id", _STR), ("max_window_start", _TS), ("fold_mark", _TS))),
     Table("funnel", ("item_id",), _schema(("item_id", _STR), ("view", _LONG), ("click", _LONG),
                                          ("add_to_cart", _LONG), ("purchase", _LONG),
                                          ("cr_view_click", _DOUBLE), ("cr_click_purchase", _DOUBLE))),
@@ -153,10 +157,46 @@ def rps_windows(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
 
 # --- per-batch handlers (what each micro-batch writes) ----------------------
 
-def item_handler(out: str, scope: str = "cumulative") -> Callable[[DataFrame, int], None]:
+def _counts_between(spark: SparkSession, out: str, lo, hi) -> DataFrame:
+    """Latest per-second counts of windows starting in [lo, hi) (None: open
+    end).  The bounds reach the Parquet scan, so old files are skipped."""
+    t = TABLES["item_counts"]
+    log = store.read_log(spark, table_folder(out, "item_counts"), t.schema)
+    if lo is not None:
+        log = log.where(F.col("window_start") >= F.lit(lo))
+    if hi is not None:
+        log = log.where(F.col("window_start") < F.lit(hi))
+    latest = F.max(F.struct(store.BATCH, "cnt")).alias("_w")
+    return log.groupBy("item_id", "window_start").agg(latest).select("item_id", "window_start", "_w.cnt")
+
+
+def _merge_stats(*parts: DataFrame) -> DataFrame:
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("item_id").agg(F.max("max_per_sec").alias("max_per_sec"),
+                                       F.min("min_per_sec").alias("min_per_sec"),
+                                       F.sum("total_interactions").alias("total_interactions"))
+
+
+def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
+                 window_seconds: int = 1) -> Callable[[DataFrame, int], None]:
     """Store the changed per-second counts, then refresh the stats of the
     items they touch.  ``scope="batch"`` instead computes the stats over the
-    changed windows alone, at their running counts."""
+    changed windows alone, at their running counts.
+
+    Windows are split in two.  Closed windows, which the watermark has
+    passed, never change again; their per-item max/min/total are folded
+    into a snapshot table (``item_closed``), one partition per folding
+    batch, of which only the newest is read.  Open windows are read from the
+    per-second changelog by a range on ``window_start``.  A batch therefore
+    reads the items' closed snapshot and the open horizon, never the whole
+    history of per-second counts.
+
+    Spark filters late rows with the watermark of the batch before the
+    previous one; windows ending at or before (largest window start seen
+    up to the previous batch - delay) can no longer change.
+    """
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         if scope == "batch":
@@ -165,9 +205,34 @@ def item_handler(out: str, scope: str = "cumulative") -> Callable[[DataFrame, in
         written, n = _write(changed, out, "item_counts", batch_id)
         if not n:
             return
-        touched = written.select("item_id").distinct()
-        counts = read_table(spark, out, "item_counts").join(touched, "item_id", "left_semi")
-        _write(kpis.item_stats(counts), out, "item", batch_id)
+        width = dt.timedelta(seconds=window_seconds)
+        marks = store.latest_before(spark, table_folder(out, "item_marks"), TABLES["item_marks"].schema, batch_id)
+        seen_before = marks["max_window_start"] if marks else None
+        fold_prev = marks["fold_mark"] if marks else None
+        fold = seen_before - dt.timedelta(seconds=delay_seconds) if seen_before is not None else None
+        if fold_prev is not None and (fold is None or fold < fold_prev):
+            fold = fold_prev
+        seen_now = written.agg(F.max("window_start")).first()[0]
+        seen = max(x for x in (seen_before, seen_now) if x is not None)
+        t_closed = TABLES["item_closed"]
+        closed = store.newest_partition(spark, table_folder(out, "item_closed"), t_closed.schema, batch_id)
+        newly = None
+        if fold is not None and fold != fold_prev:
+            lo = fold_prev - width if fold_prev is not None else None
+            newly = kpis.item_stats(_counts_between(spark, out, lo, fold - width))
+            merged = _merge_stats(newly, closed) if closed is not None else newly
+            closed, _ = _write(merged, out, "item_closed", batch_id)
+        marks_row = spark.createDataFrame([("global", seen, fold)], TABLES["item_marks"].schema)
+        _write(marks_row, out, "item_marks", batch_id)
+        touched = written.select("item_id")
+        if newly is not None:
+            touched = touched.unionByName(newly.select("item_id"))
+        touched = touched.distinct()
+        open_lo = fold - width if fold is not None else None
+        parts = [kpis.item_stats(_counts_between(spark, out, open_lo, None).join(touched, "item_id", "left_semi"))]
+        if closed is not None:
+            parts.append(closed.join(touched, "item_id", "left_semi"))
+        _write(_merge_stats(*parts), out, "item", batch_id)
     return handle
 
 

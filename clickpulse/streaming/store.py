@@ -66,20 +66,29 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(folder)
 
 
-def latest_before(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int):
-    """The first row of the newest partition older than ``batch_id``, or
-    None: for one-row-per-batch tables such as running counts.  Only folder
-    names are listed; one small partition is read."""
+def newest_partition(spark: SparkSession, folder: str, schema: T.StructType, before: int) -> DataFrame | None:
+    """The newest partition with a batch id below ``before``, or None.
+
+    For snapshot tables, where each batch writes the whole current state:
+    only folder names are listed and a single partition is read.
+    """
     if not _exists(spark, folder):
         return None
     fs, path = _fs_path(spark, folder)
     prefix = f"{BATCH}="
     ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-    older = [i for i in ids if i < batch_id]
+    older = [i for i in ids if i < before]
     if not older:
         return None
-    return spark.read.schema(schema).parquet(partition_path(folder, max(older))).first()
+    return spark.read.schema(schema).parquet(partition_path(folder, max(older)))
+
+
+def latest_before(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int):
+    """The first row of the newest partition older than ``batch_id``, or
+    None: for one-row-per-batch tables such as running counts."""
+    part = newest_partition(spark, folder, schema, batch_id)
+    return part.first() if part is not None else None
 
 
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
