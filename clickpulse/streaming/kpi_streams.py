@@ -13,10 +13,11 @@ checkpoint, which holds source offsets and state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +55,9 @@ TABLES: dict[str, Table] = {t.name: t for t in [
     Table("item_closed", ("item_id",), _schema(("item_id", _STR), ("max_per_sec", _LONG), ("min_per_sec", _LONG),
                                               ("total_interactions", _LONG))),
     Table("item_marks", ("doc_id",), _schema(("doc_id", _STR), ("max_window_start", _TS), ("fold_mark", _TS))),
+    Table("totals", ("kind", "key"), _schema(("kind", _STR), ("key", _STR), ("events", _LONG), ("view", _LONG),
+                                             ("click", _LONG), ("add_to_cart", _LONG), ("purchase", _LONG),
+                                             ("units", _LONG), ("revenue", _DOUBLE))),
     Table("funnel", ("item_id",), _schema(("item_id", _STR), ("view", _LONG), ("click", _LONG),
                                          ("add_to_cart", _LONG), ("purchase", _LONG),
                                          ("cr_view_click", _DOUBLE), ("cr_click_purchase", _DOUBLE))),
@@ -68,10 +72,38 @@ def table_folder(out: str, table: str) -> str:
     return f"{out.rstrip('/')}/{table}"
 
 
+# Tables the keyed-totals stream stores as one changelog, partitioned by kind.
+_FROM_TOTALS = {"user": "user", "funnel": "item", "category": "category"}
+
+
+def _totals_view(spark: SparkSession, out: str, table: str) -> DataFrame:
+    t = TABLES["totals"]
+    kind = _FROM_TOTALS[table]
+    full = T.StructType(t.schema.fields + [T.StructField(store.BATCH, T.LongType())])
+    log = spark.read.schema(full).parquet(table_folder(out, "totals")).where(F.col("kind") == F.lit(kind))
+    values = [f.name for f in t.schema.fields if f.name not in t.keys]
+    latest = log.groupBy("key").agg(F.max(F.struct(store.BATCH, *values)).alias("_w"))
+    rows = latest.select("key", *[F.col(f"_w.{v}").alias(v) for v in values])
+    if table == "user":
+        return rows.select(F.col("key").alias("user_id"), F.col("events").alias("total_interactions"))
+    if table == "category":
+        return rows.select(F.col("key").alias("category"), F.col("units").alias("total_units"),
+                           F.col("revenue").alias("total_revenue"))
+    return (rows.select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase")
+            .withColumn("cr_view_click", safe_ratio("click", "view"))
+            .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
+
+
 def read_table(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The current contents of a stored KPI table: latest row per key."""
+    """The current contents of a stored KPI table: latest row per key.
+
+    User, funnel and category rows written by the keyed-totals stream are
+    read from its changelog, pruned to their kind's partitions.
+    """
     t = TABLES[table]
     cols = [f.name for f in t.schema.fields]
+    if table in _FROM_TOTALS and store.exists(spark, table_folder(out, "totals")):
+        return _totals_view(spark, out, table).select(*cols)
     return store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
 
 
@@ -254,6 +286,11 @@ def _write_users(changed: DataFrame, out: str, batch_id: int) -> None:
     new_users, records = changed.agg(
         F.count_if((kind == "user") & (F.col("first_seen") == F.col("last_seen"))),
         F.max(F.when(kind == "global", F.col("events")))).first()
+    _update_user_mean(spark, out, batch_id, new_users, records)
+
+
+def _update_user_mean(spark: SparkSession, out: str, batch_id: int, new_users: int, records: int) -> None:
+    """users = the previous batch's count + new users; mean = records / users."""
     previous = store.latest_before(spark, table_folder(out, "user_count"), TABLES["user_count"].schema, batch_id)
     total_users = (previous["users"] if previous else 0) + int(new_users)
     rows = spark.createDataFrame([("global", total_users, int(records))], TABLES["user_count"].schema)
@@ -282,24 +319,23 @@ def funnel_handler(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
-    """Split the changed keyed totals into the user, funnel and category
-    tables, then refresh the global mean over all users."""
+    """Store the changed keyed totals as one changelog partition (by kind),
+    observing new users and the running record count during that write, then
+    update the user count and the global mean."""
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            kind = F.col("kind")
-            funnel = (changed.where(kind == "item")
-                      .select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase")
-                      .withColumn("cr_view_click", safe_ratio("click", "view"))
-                      .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
-            category = changed.where(kind == "category").select(
-                F.col("key").alias("category"), F.col("units").alias("total_units"),
-                F.col("revenue").alias("total_revenue"))
-            _write(funnel, out, "funnel", batch_id)
-            _write(category, out, "category", batch_id)
-            _write_users(changed, out, batch_id)
-        finally:
-            changed.unpersist()
+        kind = F.col("kind")
+        seen = Observation(f"totals_{uuid.uuid4().hex}")
+        observed = changed.observe(
+            seen,
+            F.count_if(kind == "user").alias("users"),
+            F.count_if((kind == "user") & (F.col("first_seen") == F.col("last_seen"))).alias("new_users"),
+            F.max(F.when(kind == "global", F.col("events"))).alias("records"))
+        cols = [f.name for f in TABLES["totals"].schema.fields]
+        store.write_batch(observed.where(kind != "global").select(*cols), table_folder(out, "totals"), batch_id,
+                          partition_by="kind")
+        got = seen.get
+        if got["users"]:
+            _update_user_mean(changed.sparkSession, out, batch_id, got["new_users"], got["records"])
     return handle
 
 

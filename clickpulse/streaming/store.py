@@ -22,7 +22,8 @@ def partition_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, int]:
+def write_batch(rows: DataFrame, folder: str, batch_id: int,
+                partition_by: str | None = None) -> tuple[DataFrame, int]:
     """Replace partition ``batch_id`` of ``folder`` with ``rows``; return the
     written rows (read back from storage) and their count.
 
@@ -34,11 +35,15 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame,
     spark = rows.sparkSession
     path = partition_path(folder, batch_id)
     seen = Observation(f"rows_{uuid.uuid4().hex}")
-    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    n = int(seen.get["n"])
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("_n")).write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.mode("overwrite").parquet(path)
+    n = int(seen.get["_n"])
     if n == 0:
         _delete(spark, path)
-    return spark.read.schema(rows.schema).parquet(path) if n else rows.limit(0), n
+        return rows.limit(0), 0
+    return spark.read.schema(rows.schema).option("basePath", path).parquet(path), n
 
 
 def _fs_path(spark: SparkSession, folder: str):
@@ -47,7 +52,7 @@ def _fs_path(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
+def exists(spark: SparkSession, folder: str) -> bool:
     fs, path = _fs_path(spark, folder)
     return fs.exists(path)
 
@@ -61,7 +66,7 @@ def _delete(spark: SparkSession, folder: str) -> None:
 def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every stored revision, with its ``batch_id``; empty when nothing was written."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(folder)
 
@@ -72,7 +77,7 @@ def newest_partition(spark: SparkSession, folder: str, schema: T.StructType, bef
     For snapshot tables, where each batch writes the whole current state:
     only folder names are listed and a single partition is read.
     """
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return None
     fs, path = _fs_path(spark, folder)
     prefix = f"{BATCH}="
