@@ -94,3 +94,20 @@ def test_traffic_laws(spark, sf001, tmp_path):
     assert back.where("is_corrupt").count() == 0
     left = ev.select(F.col("event_id").cast("string").alias("event_id"), *EVENT_FIELDS[1:])
     assert back.select(*EVENT_FIELDS).exceptAll(left).count() == 0
+
+
+def test_user_and_catalog_tables(spark):
+    users = generate.user_table(spark, 5000, seed=42)
+    assert users.count() == 5000
+    assert users.where(~F.col("user_id").rlike(r"^[a-z]+\.[a-z]+\d{4}$")).count() == 0
+    cat = generate.catalog_table(spark, 2000, seed=99).cache()
+    rows = cat.orderBy("item_id").collect()
+    assert cat.select("item_id").distinct().count() == 2000
+    from clickpulse.schema import CATEGORIES
+    for r in rows[:16]:
+        i = int(r.item_id.split("-")[1])
+        assert r.category == CATEGORIES[i % 8] and r.item_id.startswith(r.category[:3].upper() + "-")
+    median = cat.agg(F.percentile_approx("price_usd", 0.5)).first()[0]
+    mean = cat.agg(F.avg("price_usd")).first()[0]
+    assert abs(median - 40.45) < 2.5 and abs(mean - 45.83) < 2.5
+    assert cat.where(F.col("price_usd") <= 0).count() == 0
