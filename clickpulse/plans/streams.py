@@ -100,9 +100,7 @@ def kpi_stream_all(spark: SparkSession, base: str) -> DataFrame:
     landed = land_events(spark, topic_table_stream(spark, base), folder)
     decoded = landing.read_landed_stream(spark, landed)
     out = f"{folder}/tables"
-    queries = kpi_streams.start_all(decoded, out, f"{folder}/checkpoints/kpis", available_now=True)
-    for q in queries:
-        q.awaitTermination()
+    kpi_streams.run_all(decoded, out, f"{folder}/checkpoints/kpis", available_now=True)
     return table_sizes(spark, out, ["item", "user", "avg", "funnel", "active_users", "revenue", "category", "rps"])
 
 

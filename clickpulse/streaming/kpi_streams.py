@@ -411,6 +411,28 @@ def start_all(decoded: DataFrame, out: str, checkpoints: str, **trigger) -> list
     return [start_kpi(decoded, kpi, out, f"{checkpoints.rstrip('/')}/{kpi}", **trigger) for kpi in ALL_QUERIES]
 
 
+def run_all(decoded: DataFrame, out: str, checkpoints: str, processing_time: str | None = None,
+            available_now: bool = False) -> None:
+    """Run the whole job: start every KPI query and block until one of them
+    ends, then stop the others (a supervisor restarts the job, which resumes
+    from the checkpoints).  With ``available_now`` every query finishes its
+    available input first.  A failed query's error is raised."""
+    queries = start_all(decoded, out, checkpoints, processing_time=processing_time, available_now=available_now)
+    try:
+        if available_now:
+            for q in queries:
+                q.awaitTermination()
+        else:
+            decoded.sparkSession.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
+
+
 def per_batch_handler(out: str) -> Callable[[DataFrame, int], None]:
     """The per-batch scope: user, average, funnel and category values taken
     from each micro-batch alone, each overwriting the key's stored row."""
