@@ -189,6 +189,27 @@ def rps_windows(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
 
 # --- per-batch handlers (what each micro-batch writes) ----------------------
 
+class _RunCache:
+    """The last small state row a handler wrote in this run, by batch id.
+
+    Within one run batches arrive in increasing order, so the row written by
+    the latest earlier batch is the one stored; after a restart the cache is
+    empty and the row is read back from storage instead.
+    """
+
+    def __init__(self) -> None:
+        self.batch_id: int | None = None
+        self.row = None
+
+    def get(self, batch_id: int, load):
+        if self.batch_id is not None and self.batch_id < batch_id:
+            return self.row
+        return load()
+
+    def put(self, batch_id: int, row) -> None:
+        self.batch_id, self.row = batch_id, row
+
+
 def _counts_between(spark: SparkSession, out: str, lo, hi) -> DataFrame:
     """Latest per-second counts of windows starting in [lo, hi) (None: open
     end).  The bounds reach the Parquet scan, so old files are skipped."""
@@ -229,22 +250,28 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
     previous one; windows ending at or before (largest window start seen
     up to the previous batch - delay) can no longer change.
     """
+    cache = _RunCache()
+
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         if scope == "batch":
             _write(kpis.item_stats(changed), out, "item", batch_id)
             return
-        written, n = _write(changed, out, "item_counts", batch_id)
+        cols = [f.name for f in TABLES["item_counts"].schema.fields]
+        observed = {"max_ws": F.max("window_start")}
+        written, n = store.write_batch(changed.select(*cols), table_folder(out, "item_counts"), batch_id,
+                                       observed=observed)
         if not n:
             return
         width = dt.timedelta(seconds=window_seconds)
-        marks = store.latest_before(spark, table_folder(out, "item_marks"), TABLES["item_marks"].schema, batch_id)
+        marks = cache.get(batch_id, lambda: store.latest_before(
+            spark, table_folder(out, "item_marks"), TABLES["item_marks"].schema, batch_id))
         seen_before = marks["max_window_start"] if marks else None
         fold_prev = marks["fold_mark"] if marks else None
         fold = seen_before - dt.timedelta(seconds=delay_seconds) if seen_before is not None else None
         if fold_prev is not None and (fold is None or fold < fold_prev):
             fold = fold_prev
-        seen_now = written.agg(F.max("window_start")).first()[0]
+        seen_now = observed["max_ws"]
         seen = max(x for x in (seen_before, seen_now) if x is not None)
         t_closed = TABLES["item_closed"]
         closed = store.newest_partition(spark, table_folder(out, "item_closed"), t_closed.schema, batch_id)
@@ -256,6 +283,7 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
             closed, _ = _write(merged, out, "item_closed", batch_id)
         marks_row = spark.createDataFrame([("global", seen, fold)], TABLES["item_marks"].schema)
         _write(marks_row, out, "item_marks", batch_id)
+        cache.put(batch_id, {"max_window_start": seen, "fold_mark": fold})
         touched = written.select("item_id")
         if newly is not None:
             touched = touched.unionByName(newly.select("item_id"))
@@ -289,10 +317,16 @@ def _write_users(changed: DataFrame, out: str, batch_id: int) -> None:
     _update_user_mean(spark, out, batch_id, new_users, records)
 
 
-def _update_user_mean(spark: SparkSession, out: str, batch_id: int, new_users: int, records: int) -> None:
+def _update_user_mean(spark: SparkSession, out: str, batch_id: int, new_users: int, records: int,
+                      cache: "_RunCache | None" = None) -> None:
     """users = the previous batch's count + new users; mean = records / users."""
-    previous = store.latest_before(spark, table_folder(out, "user_count"), TABLES["user_count"].schema, batch_id)
+    def stored():
+        return store.latest_before(spark, table_folder(out, "user_count"), TABLES["user_count"].schema, batch_id)
+
+    previous = cache.get(batch_id, stored) if cache is not None else stored()
     total_users = (previous["users"] if previous else 0) + int(new_users)
+    if cache is not None:
+        cache.put(batch_id, {"users": total_users})
     rows = spark.createDataFrame([("global", total_users, int(records))], TABLES["user_count"].schema)
     _write(rows, out, "user_count", batch_id)
     _write(spark.createDataFrame([("global", records / total_users)], TABLES["avg"].schema), out, "avg", batch_id)
@@ -322,6 +356,8 @@ def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
     """Store the changed keyed totals as one changelog partition (by kind),
     observing new users and the running record count during that write, then
     update the user count and the global mean."""
+    cache = _RunCache()
+
     def handle(changed: DataFrame, batch_id: int) -> None:
         kind = F.col("kind")
         seen = Observation(f"totals_{uuid.uuid4().hex}")
@@ -335,7 +371,7 @@ def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
                           partition_by="kind")
         got = seen.get
         if got["users"]:
-            _update_user_mean(changed.sparkSession, out, batch_id, got["new_users"], got["records"])
+            _update_user_mean(changed.sparkSession, out, batch_id, got["new_users"], got["records"], cache)
     return handle
 
 

@@ -22,24 +22,30 @@ def partition_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int,
-                partition_by: str | None = None) -> tuple[DataFrame, int]:
+def write_batch(rows: DataFrame, folder: str, batch_id: int, partition_by: str | None = None,
+                observed: dict | None = None) -> tuple[DataFrame, int]:
     """Replace partition ``batch_id`` of ``folder`` with ``rows``; return the
     written rows (read back from storage) and their count.
 
     Later steps of the same micro-batch read what was written instead of
     recomputing the plan that produced it, so that plan (a stateful
-    streaming aggregate) runs exactly once.  The count is observed while
-    writing, without another job.  An empty result leaves no partition.
+    streaming aggregate) runs exactly once.  The count, and the aggregates
+    named in ``observed`` (name -> column; replaced by their values), are
+    observed while writing, without another job.  An empty result leaves
+    no partition.
     """
     spark = rows.sparkSession
     path = partition_path(folder, batch_id)
     seen = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = rows.observe(seen, F.count(F.lit(1)).alias("_n")).write
+    extra = observed if observed is not None else {}
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("_n"), *[c.alias(k) for k, c in extra.items()]).write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.mode("overwrite").parquet(path)
-    n = int(seen.get["_n"])
+    got = seen.get
+    for k in list(extra):
+        extra[k] = got[k]
+    n = int(got["_n"])
     if n == 0:
         _delete(spark, path)
         return rows.limit(0), 0
