@@ -57,7 +57,7 @@ TABLES: dict[str, Table] = {t.name: t for t in [
     Table("item_marks", ("doc_id",), _schema(("doc_id", _STR), ("max_window_start", _TS), ("fold_mark", _TS))),
     Table("totals", ("kind", "key"), _schema(("kind", _STR), ("key", _STR), ("events", _LONG), ("view", _LONG),
                                              ("click", _LONG), ("add_to_cart", _LONG), ("purchase", _LONG),
-                                             ("units", _LONG), ("revenue", _DOUBLE))),
+                                             ("units", _LONG), ("revenue", _DOUBLE), ("updated_at", _TS))),
     Table("funnel", ("item_id",), _schema(("item_id", _STR), ("view", _LONG), ("click", _LONG),
                                          ("add_to_cart", _LONG), ("purchase", _LONG),
                                          ("cr_view_click", _DOUBLE), ("cr_click_purchase", _DOUBLE))),
@@ -76,7 +76,7 @@ def table_folder(out: str, table: str) -> str:
 _FROM_TOTALS = {"user": "user", "funnel": "item", "category": "category"}
 
 
-def _totals_view(spark: SparkSession, out: str, table: str) -> DataFrame:
+def _totals_view(spark: SparkSession, out: str, table: str, stamped: bool = False) -> DataFrame:
     t = TABLES["totals"]
     kind = _FROM_TOTALS[table]
     full = T.StructType(t.schema.fields + [T.StructField(store.BATCH, T.LongType())])
@@ -84,26 +84,29 @@ def _totals_view(spark: SparkSession, out: str, table: str) -> DataFrame:
     values = [f.name for f in t.schema.fields if f.name not in t.keys]
     latest = log.groupBy("key").agg(F.max(F.struct(store.BATCH, *values)).alias("_w"))
     rows = latest.select("key", *[F.col(f"_w.{v}").alias(v) for v in values])
+    stamp = ["updated_at"] if stamped else []
     if table == "user":
-        return rows.select(F.col("key").alias("user_id"), F.col("events").alias("total_interactions"))
+        return rows.select(F.col("key").alias("user_id"), F.col("events").alias("total_interactions"), *stamp)
     if table == "category":
         return rows.select(F.col("key").alias("category"), F.col("units").alias("total_units"),
-                           F.col("revenue").alias("total_revenue"))
-    return (rows.select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase")
+                           F.col("revenue").alias("total_revenue"), *stamp)
+    return (rows.select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase", *stamp)
             .withColumn("cr_view_click", safe_ratio("click", "view"))
             .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
 
 
-def read_table(spark: SparkSession, out: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False) -> DataFrame:
     """The current contents of a stored KPI table: latest row per key.
 
     User, funnel and category rows written by the keyed-totals stream are
-    read from its changelog, pruned to their kind's partitions.
+    read from its changelog, pruned to their kind's partitions; with
+    ``stamped`` they carry ``updated_at``, the time of the micro-batch that
+    last changed the key.
     """
     t = TABLES[table]
     cols = [f.name for f in t.schema.fields]
     if table in _FROM_TOTALS and store.exists(spark, table_folder(out, "totals")):
-        return _totals_view(spark, out, table).select(*cols)
+        return _totals_view(spark, out, table, stamped).select(*cols, *(["updated_at"] if stamped else []))
     return store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
 
 
@@ -366,9 +369,9 @@ def totals_handler(out: str) -> Callable[[DataFrame, int], None]:
             F.count_if(kind == "user").alias("users"),
             F.count_if((kind == "user") & (F.col("first_seen") == F.col("last_seen"))).alias("new_users"),
             F.max(F.when(kind == "global", F.col("events"))).alias("records"))
-        cols = [f.name for f in TABLES["totals"].schema.fields]
-        store.write_batch(observed.where(kind != "global").select(*cols), table_folder(out, "totals"), batch_id,
-                          partition_by="kind")
+        cols = [f.name for f in TABLES["totals"].schema.fields if f.name != "updated_at"]
+        rows = observed.where(kind != "global").select(*cols, F.col("last_seen").alias("updated_at"))
+        store.write_batch(rows, table_folder(out, "totals"), batch_id, partition_by="kind")
         got = seen.get
         if got["users"]:
             _update_user_mean(changed.sparkSession, out, batch_id, got["new_users"], got["records"], cache)

@@ -115,3 +115,12 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     kpi_streams.user_handler(out)(empty, 0)
     assert kpi_streams.read_table(spark, out, "user").count() == 0
     assert kpi_streams.read_table(spark, out, "avg").count() == 0
+
+
+def test_keyed_rows_carry_update_time(spark, topic_folder, tmp_path):
+    tmp = str(tmp_path)
+    out = _run(spark, topic_folder, tmp, "totals")
+    users = {r.user_id: r.updated_at for r in kpi_streams.read_table(spark, out, "user", stamped=True).collect()}
+    # u3 appears only in the first batch, u4 only in the second
+    assert users["u3"] < users["u4"]
+    assert kpi_streams.read_table(spark, out, "user").columns == ["user_id", "total_interactions"]
