@@ -77,3 +77,22 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
                  F.sum("purchase").cast("long").alias("purchased_sessions"))
             .withColumn("abandonment_rate",
                         F.lit(1.0) - F.col("purchased_sessions").cast("double") / F.col("cart_sessions")))
+
+
+def repeat_buyers(events: DataFrame) -> DataFrame:
+    """Shoppers who purchased in more than one session: their purchase
+    sessions, purchases and spend.
+
+    Purchases are first collapsed per (user, session), then rolled up per
+    user; both aggregates are pre-combined on each task, so a shopper with a
+    large share of all purchases is spread before the final step.
+    """
+    bought = (events.where((F.col("interaction_type") == F.lit("purchase"))
+                           & F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+              .groupBy("user_id", "session_id")
+              .agg(F.count(F.lit(1)).alias("_purchases"), F.sum("price_usd").alias("_spend")))
+    return (bought.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("purchase_sessions"),
+                 F.sum("_purchases").cast("long").alias("purchases"),
+                 F.sum("_spend").alias("spend"))
+            .where(F.col("purchase_sessions") >= 2))

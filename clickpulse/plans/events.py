@@ -359,3 +359,18 @@ SELECT to_timestamp(epoch_us("timestamp") // 3600000000 * 3600) AS hour_start,
          / nullif(count(*) FILTER (WHERE interaction_type = 'view'), 0) AS cr_view_purchase
 FROM shop_events WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
+
+
+def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """Shoppers with purchases in at least two sessions."""
+    return sessions.repeat_buyers(
+        shop_events(spark, base, ["user_id", "session_id", "interaction_type", "price_usd"]))
+
+
+REPEAT_BUYERS_SQL = """
+SELECT user_id, count(DISTINCT session_id)::BIGINT AS purchase_sessions, count(*)::BIGINT AS purchases,
+       sum(price_usd) AS spend
+FROM shop_events
+WHERE interaction_type = 'purchase' AND user_id IS NOT NULL AND session_id IS NOT NULL
+GROUP BY user_id HAVING count(DISTINCT session_id) >= 2
+"""

@@ -33,6 +33,7 @@ CASES = [
     (events.view_to_purchase_time, events.VIEW_TO_PURCHASE_TIME_SQL),
     (events.cart_abandonment, events.CART_ABANDONMENT_SQL),
     (events.hourly_funnel, events.HOURLY_FUNNEL_SQL),
+    (events.repeat_buyers, events.REPEAT_BUYERS_SQL),
     (quality.dedup_events, quality.DEDUP_EVENTS_SQL),
     (quality.unknown_references, quality.UNKNOWN_REFERENCES_SQL),
     (quality.items_never_viewed, quality.ITEMS_NEVER_VIEWED_SQL),
