@@ -206,7 +206,8 @@ def number_events(sessions: DataFrame, seed: int, start_index: int = 0) -> DataF
     run consecutively by session number, then step, from ``start_index``."""
     with_depth = (sessions.withColumn("_depth", session_depth(seed))
                   .withColumn("_blk", F.floor(F.col("session_no") / _BLOCK)))
-    return (exclusive_prefix_sum(with_depth, "_blk", ["session_no"], "_before", weight="_depth")
+    return (exclusive_prefix_sum(with_depth, "_blk", ["session_no"], "_before", weight="_depth",
+                                 blocks_per_group=_BLOCK)
             .withColumn("_first", F.lit(int(start_index)) + F.col("_before"))
             .drop("_depth", "_blk", "_before"))
 

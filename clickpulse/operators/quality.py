@@ -82,14 +82,16 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, block_seconds: int
 
     A row's horizon is the largest event time among rows that arrived
     strictly earlier.  That running maximum over arrival order is computed
-    block-wise (``block_seconds`` of arrival time per block) so no task ever
-    holds more than one block.
+    block-wise (``block_seconds`` of arrival time per block, blocks grouped
+    by hour), so no task holds more than one block or one hour of block
+    summaries, and only the per-hour summaries are ordered as a whole.
     """
     timed = (events.where(F.col("timestamp").isNotNull())
              .select("timestamp", "received_at",
                      F.unix_micros("received_at").alias("_arrival"),
                      F.unix_micros(epoch_floor("received_at", block_seconds)).alias("_block")))
-    with_horizon = exclusive_prefix_max(timed, "_block", "_arrival", "timestamp", "horizon")
+    with_horizon = exclusive_prefix_max(timed, "_block", "_arrival", "timestamp", "horizon",
+                                        group_width=3600 * 1_000_000)
     behind = seconds_between("horizon", "timestamp")
     late = F.col("horizon").isNotNull() & (behind > F.lit(float(delay_seconds)))
     return (with_horizon.groupBy(epoch_floor("received_at", 3600).alias("arrival_hour"))

@@ -102,3 +102,15 @@ def test_peak_event_rate_without_rows(spark):
     rate = spark.createDataFrame([], "window_start timestamp, rps long")
     row = reports.peak_event_rate(rate).collect()
     assert len(row) == 1 and row[0].peak_rps is None and row[0].seconds_at_peak == 0
+
+
+def test_grouped_prefix_helpers_match_ungrouped(spark):
+    rng = random.Random(5)
+    rows = [(rng.randrange(0, 500), rng.randrange(1, 5), rng.randrange(0, 1000)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "k long, w long, v long").withColumn("blk", F.floor(F.col("k") / 3))
+    flat = exclusive_prefix_sum(df, "blk", ["k", "v"], "a", weight="w")
+    nested = exclusive_prefix_sum(df, "blk", ["k", "v"], "a", weight="w", blocks_per_group=7)
+    assert sorted(tuple(r) for r in flat.collect()) == sorted(tuple(r) for r in nested.collect())
+    flat_m = exclusive_prefix_max(df, "blk", "k", "v", "m")
+    nested_m = exclusive_prefix_max(df, "blk", "k", "v", "m", group_width=7)
+    assert sorted(tuple(r) for r in flat_m.collect()) == sorted(tuple(r) for r in nested_m.collect())
