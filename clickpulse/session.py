@@ -22,22 +22,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the master is
-    local, a private folder is created and recorded in the session; on a
-    cluster an unset value is an error rather than a silent machine-local path.
+    Read from ``spark.checkpoint.dir`` (a start-up setting).  When it is
+    unset and the master is local, a private folder is created once per
+    application; on a cluster an unset value is an error rather than a
+    silent machine-local path.  ``DataFrame.checkpoint`` is pointed at a
+    subfolder when the context has no checkpoint folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="clickpulse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(sc.applicationId)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="clickpulse-")
+        _LOCAL_ROOTS[sc.applicationId] = root
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
