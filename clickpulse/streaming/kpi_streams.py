@@ -1,13 +1,16 @@
-"""The KPI streams: one Structured Streaming query per KPI table.
+"""The KPI streams: the Structured Streaming queries that fill the eight KPI
+tables.
 
 Windowed KPIs (item counts per second, active users per 5 minutes, revenue
 per minute, events per second) keep their windows in state under an event-time
-watermark and emit each changed window in update mode; keyed totals (users,
-funnel, categories) keep one running aggregate per key.  Every query writes
-its changed rows through ``foreachBatch`` into a keyed changelog table
-(``clickpulse.streaming.store``), so replaying a micro-batch after a failure
-rewrites the same partition and never double counts.  Each query has its own
-checkpoint, which holds source offsets and state.
+watermark and emit each changed window in update mode; one query each.  The
+keyed totals (users, funnel, categories) share one stateful aggregate over
+(kind, key) rows.  Every query writes its changed rows through
+``foreachBatch`` into a keyed changelog table (``clickpulse.streaming.store``),
+so replaying a micro-batch after a failure rewrites the same partition and
+never double counts.  Each query has its own checkpoint, which holds source
+offsets and state.  No micro-batch reads a table's whole history: see
+``item_handler`` and ``totals_handler``.
 """
 
 from __future__ import annotations
