@@ -116,23 +116,28 @@ def table_sizes(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
 
 def backfill(events: DataFrame, out: str) -> None:
     """Recompute all eight KPI tables in batch from landed events and replace
-    the stored tables (written as batch 0 of a fresh changelog)."""
-    counts = kpis.item_counts(events)
-    users = kpis.user_totals(events)
-    tables = {
-        "item": kpis.item_stats(counts),
-        "user": users,
-        "avg": kpis.avg_per_user(users),
-        "funnel": kpis.funnel(events),
-        "active_users": kpis.active_users(events, exact=True),
-        "revenue": kpis.revenue(events),
-        "category": kpis.category_sales(events),
-        "rps": kpis.event_rate(events),
-    }
-    for name, rows in tables.items():
+    the stored tables (written as batch 0 of a fresh changelog).
+
+    Each table reads only its own columns of the events; the mean per user
+    is computed from the user table just written, not from the events again.
+    """
+    spark = events.sparkSession
+
+    def write(name: str, rows: DataFrame) -> str:
         cols = [f.name for f in kpi_streams.TABLES[name].schema.fields]
+        folder = kpi_streams.table_folder(out, name)
         (rows.select(*cols).withColumn(store.BATCH, F.lit(0).cast("long"))
-         .write.mode("overwrite").partitionBy(store.BATCH).parquet(kpi_streams.table_folder(out, name)))
+         .write.mode("overwrite").partitionBy(store.BATCH).parquet(folder))
+        return folder
+
+    write("item", kpis.item_stats(kpis.item_counts(events)))
+    user_folder = write("user", kpis.user_totals(events))
+    write("avg", kpis.avg_per_user(spark.read.parquet(user_folder)))
+    write("funnel", kpis.funnel(events))
+    write("active_users", kpis.active_users(events, exact=True))
+    write("revenue", kpis.revenue(events))
+    write("category", kpis.category_sales(events))
+    write("rps", kpis.event_rate(events))
 
 
 def kpi_batch_backfill(spark: SparkSession, base: str) -> DataFrame:
