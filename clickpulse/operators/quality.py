@@ -81,20 +81,25 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, block_seconds: int
     would call late, and how far behind the latest one was.
 
     A row's horizon is the largest event time among rows that arrived
-    strictly earlier.  That running maximum over arrival order is computed
-    block-wise (``block_seconds`` of arrival time per block, blocks grouped
-    by hour), so no task holds more than one block or one hour of block
-    summaries, and only the per-hour summaries are ordered as a whole.
+    strictly earlier, so rows with the same arrival time share it.  Rows are
+    first collapsed to (arrival time, event time) pairs with a count, which
+    shrinks a burst of identical deliveries to one row.  The running maximum
+    is taken over distinct arrival times only, block-wise (``block_seconds``
+    per block, blocks grouped by hour), and joined back on the arrival time.
     """
-    timed = (events.where(F.col("timestamp").isNotNull())
-             .select("timestamp", "received_at",
-                     F.unix_micros("received_at").alias("_arrival"),
-                     F.unix_micros(epoch_floor("received_at", block_seconds)).alias("_block")))
-    with_horizon = exclusive_prefix_max(timed, "_block", "_arrival", "timestamp", "horizon",
-                                        group_width=3600 * 1_000_000)
+    pairs = (events.where(F.col("timestamp").isNotNull())
+             .groupBy("received_at", "timestamp").agg(F.count(F.lit(1)).alias("_rows")))
+    arrivals = (pairs.groupBy("received_at").agg(F.max("timestamp").alias("_latest"))
+                .select("received_at", "_latest",
+                        F.unix_micros("received_at").alias("_arrival"),
+                        F.unix_micros(epoch_floor("received_at", block_seconds)).alias("_block")))
+    horizons = (exclusive_prefix_max(arrivals, "_block", "_arrival", "_latest", "horizon",
+                                     group_width=3600 * 1_000_000)
+                .select("received_at", "horizon"))
     behind = seconds_between("horizon", "timestamp")
     late = F.col("horizon").isNotNull() & (behind > F.lit(float(delay_seconds)))
-    return (with_horizon.groupBy(epoch_floor("received_at", 3600).alias("arrival_hour"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_if(late).alias("late_rows"),
+    return (pairs.join(horizons, "received_at")
+            .groupBy(epoch_floor("received_at", 3600).alias("arrival_hour"))
+            .agg(F.sum("_rows").alias("row_count"),
+                 F.sum(F.when(late, F.col("_rows")).otherwise(F.lit(0))).alias("late_rows"),
                  F.max(F.when(late, behind)).alias("max_behind_seconds")))

@@ -114,3 +114,24 @@ def test_grouped_prefix_helpers_match_ungrouped(spark):
     flat_m = exclusive_prefix_max(df, "blk", "k", "v", "m")
     nested_m = exclusive_prefix_max(df, "blk", "k", "v", "m", group_width=7)
     assert sorted(tuple(r) for r in flat_m.collect()) == sorted(tuple(r) for r in nested_m.collect())
+
+
+def test_late_arrivals_with_a_burst_of_identical_arrivals(spark):
+    import datetime as dt
+
+    from clickpulse.operators.quality import late_arrivals
+    # Made-up arrivals: a burst of 500 rows delivered at one instant, some far behind.
+    t0 = dt.datetime(2025, 3, 3, 10, 0, 0)
+    rows = [(t0 + dt.timedelta(seconds=i), t0 + dt.timedelta(seconds=i)) for i in range(0, 300, 10)]
+    burst_at = t0 + dt.timedelta(seconds=400)
+    rows += [(t0 + dt.timedelta(seconds=(i % 7) * 50), burst_at) for i in range(500)]
+    rows += [(None, t0 + dt.timedelta(seconds=500))]
+    df = spark.createDataFrame(rows, "timestamp timestamp, received_at timestamp")
+    got = late_arrivals(df).collect()
+    assert len(got) == 1
+    r = got[0]
+    horizon = t0 + dt.timedelta(seconds=290)
+    behind = [(horizon - (t0 + dt.timedelta(seconds=(i % 7) * 50))).total_seconds() for i in range(500)]
+    assert r.row_count == 530
+    assert r.late_rows == sum(1 for b in behind if b > 60)
+    assert r.max_behind_seconds == max(b for b in behind if b > 60)
