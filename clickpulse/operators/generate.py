@@ -113,17 +113,17 @@ def zipf_weights(catalog: DataFrame, alpha: float = ZIPF_ALPHA) -> DataFrame:
 
 
 def item_intervals(catalog: DataFrame, alpha: float = ZIPF_ALPHA,
-                   carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+                   carry: tuple[str, ...] = ()) -> tuple[DataFrame, int, int]:
     """Each catalog item's interval [lo, hi) of fixed-point popularity mass,
-    consecutive in rank order, and the total mass."""
+    consecutive in rank order; the total mass and the number of items."""
     ranked = _ranked_catalog(catalog.select("item_id", *carry))
     mass = F.greatest(F.lit(1), F.round(F.pow(F.col("rank").cast("double"), F.lit(-alpha)) * _WEIGHT_SCALE))
     rows = (ranked.withColumn("_mass", mass.cast("long"))
             .withColumn("_blk", F.floor(F.col("rank") / _BLOCK)))
     with_lo = exclusive_prefix_sum(rows, "_blk", ["rank"], "lo", weight="_mass")
     intervals = with_lo.select("item_id", *carry, "lo", (F.col("lo") + F.col("_mass")).alias("hi"))
-    total = rows.agg(F.sum("_mass")).first()[0] or 0
-    return intervals, int(total)
+    total, n_items = rows.agg(F.sum("_mass"), F.count(F.lit(1))).first()
+    return intervals, int(total or 0), int(n_items)
 
 
 def assign_items(sessions: DataFrame, catalog: DataFrame, seed: int, alpha: float = ZIPF_ALPHA,
@@ -137,8 +137,8 @@ def assign_items(sessions: DataFrame, catalog: DataFrame, seed: int, alpha: floa
     session only meets the items of its own bucket.  Sessions spread evenly
     over buckets, so the most popular item is split across many of them.
     """
-    intervals, total = item_intervals(catalog, alpha, carry)
-    n_items = max(1, intervals.count())
+    intervals, total, n_items = item_intervals(catalog, alpha, carry)
+    n_items = max(1, n_items)
     width = max(1, -(-total // n_items))
     buckets = intervals.select("*", F.explode(F.sequence(F.floor(F.col("lo") / width),
                                                           F.floor((F.col("hi") - 1) / width))).alias("_bucket"))
