@@ -3,7 +3,8 @@ tables.
 
 Windowed KPIs (item counts per second, active users per 5 minutes, revenue
 per minute, events per second) keep their windows in state under an event-time
-watermark and emit each changed window in update mode; one query each.  The
+watermark and emit each changed window in update mode; the item KPI and
+events per second share one query over per-(second, item) counts.  The
 keyed totals (users, funnel, categories) share one stateful aggregate over
 (kind, key) rows.  Every query writes its changed rows through
 ``foreachBatch`` into a keyed changelog table (``clickpulse.streaming.store``),
@@ -110,7 +111,8 @@ def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False)
     cols = [f.name for f in t.schema.fields]
     if table in _FROM_TOTALS and store.exists(spark, table_folder(out, "totals")):
         return _totals_view(spark, out, table, stamped).select(*cols, *(["updated_at"] if stamped else []))
-    return store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
+    rows = store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
+    return rows.where(F.col("item_id").isNotNull()) if table == "item_counts" else rows
 
 
 def _write(rows: DataFrame, out: str, table: str, batch_id: int) -> tuple[DataFrame, int]:
@@ -124,6 +126,15 @@ def item_second_counts(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return kpis.item_counts(decoded.withWatermark("timestamp", delay))
 
 
+def second_counts(decoded: DataFrame, delay: str = WATERMARK) -> DataFrame:
+    """Events per (1-second window, item), with events without an item as
+    one more group: the input of both the item KPI and events per second.
+    Both share the window and the watermark, so they drop the same rows."""
+    return (kpis.windowed(decoded.withWatermark("timestamp", delay), "1 second", "item_id")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.col("w.start").alias("window_start"), "item_id", "cnt"))
+
+
 def funnel_counts(decoded: DataFrame) -> DataFrame:
     return kpis.funnel_counts(decoded)
 
@@ -216,11 +227,14 @@ class _RunCache:
         self.batch_id, self.row = batch_id, row
 
 
-def _counts_between(spark: SparkSession, out: str, lo, hi) -> DataFrame:
+def _counts_between(spark: SparkSession, out: str, lo, hi, items_only: bool = True) -> DataFrame:
     """Latest per-second counts of windows starting in [lo, hi) (None: open
-    end).  The bounds reach the Parquet scan, so old files are skipped."""
+    end).  The bounds reach the Parquet scan, so old files are skipped.
+    ``items_only`` leaves out the group of events without an item."""
     t = TABLES["item_counts"]
     log = store.read_log(spark, table_folder(out, "item_counts"), t.schema)
+    if items_only:
+        log = log.where(F.col("item_id").isNotNull())
     if lo is not None:
         log = log.where(F.col("window_start") >= F.lit(lo))
     if hi is not None:
@@ -239,7 +253,7 @@ def _merge_stats(*parts: DataFrame) -> DataFrame:
 
 
 def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
-                 window_seconds: int = 1) -> Callable[[DataFrame, int], None]:
+                 window_seconds: int = 1, with_rps: bool = False) -> Callable[[DataFrame, int], None]:
     """Store the changed per-second counts, then refresh the stats of the
     items they touch.  ``scope="batch"`` instead computes the stats over the
     changed windows alone, at their running counts.
@@ -255,6 +269,10 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
     Spark filters late rows with the watermark of the batch before the
     previous one; windows ending at or before (largest window start seen
     up to the previous batch - delay) can no longer change.
+
+    With ``with_rps`` the input also holds the group of events without an
+    item (``second_counts``), and the handler also stores events per second
+    for every second the batch changed: the sum over that second's groups.
     """
     cache = _RunCache()
 
@@ -264,11 +282,19 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
             _write(kpis.item_stats(changed), out, "item", batch_id)
             return
         cols = [f.name for f in TABLES["item_counts"].schema.fields]
-        observed = {"max_ws": F.max("window_start")}
+        observed = {"max_ws": F.max("window_start"), "min_ws": F.min("window_start")}
         written, n = store.write_batch(changed.select(*cols), table_folder(out, "item_counts"), batch_id,
                                        observed=observed)
         if not n:
             return
+        if with_rps:
+            seconds = written.select("window_start").distinct()
+            span = _counts_between(spark, out, observed["min_ws"],
+                                   observed["max_ws"] + dt.timedelta(seconds=window_seconds), items_only=False)
+            per_second = (span.join(seconds, "window_start", "left_semi")
+                          .groupBy("window_start").agg(F.sum("cnt").alias("rps")))
+            _write(per_second, out, "rps", batch_id)
+            written = written.where(F.col("item_id").isNotNull())
         width = dt.timedelta(seconds=window_seconds)
         marks = cache.get(batch_id, lambda: store.latest_before(
             spark, table_folder(out, "item_marks"), TABLES["item_marks"].schema, batch_id))
@@ -405,10 +431,11 @@ KPI_STREAMS: dict[str, StreamKpi] = {
     "category": StreamKpi(category_totals, lambda out: upsert_handler(out, "category"), ("category",)),
     "rps": StreamKpi(rps_windows, lambda out: upsert_handler(out, "rps"), ("rps",)),
     "totals": StreamKpi(keyed_totals, totals_handler, ("user", "avg", "user_count", "funnel", "category")),
+    "seconds": StreamKpi(second_counts, lambda out: item_handler(out, with_rps=True), ("item", "item_counts", "rps")),
 }
 
-# The whole job: every KPI table, from five queries.
-ALL_QUERIES: tuple[str, ...] = ("item", "totals", "active_users", "revenue", "rps")
+# The whole job: every KPI table, from four queries.
+ALL_QUERIES: tuple[str, ...] = ("seconds", "totals", "active_users", "revenue")
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:
