@@ -111,3 +111,10 @@ def test_user_and_catalog_tables(spark):
     mean = cat.agg(F.avg("price_usd")).first()[0]
     assert abs(median - 40.45) < 2.5 and abs(mean - 45.83) < 2.5
     assert cat.where(F.col("price_usd") <= 0).count() == 0
+
+
+def test_session_ids_are_distinct_hex(spark):
+    from clickpulse.functions.columns import hex_id16
+    ids = spark.range(2_000_000).select(hex_id16(SEED, "id").alias("sid"))
+    assert ids.select("sid").distinct().count() == 2_000_000
+    assert ids.where(~F.col("sid").rlike("^[0-9a-f]{16}$")).count() == 0
