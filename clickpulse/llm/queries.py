@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickpulse.llm import mixing, packing, url_filter
+from clickpulse.llm import language, mixing, nearest, packing, personal_data, top_scores, toxicity, url_filter
 from clickpulse.sources.tables import read_table
 
 #: Paths of whole domains that are allowed or blocked whatever the list says.
@@ -36,6 +37,46 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, url_filter.hosts_with_words(pages, LISTED_WORDS), URL_RULES)
 
 
+def fold_of(doc_id: str, folds: int) -> Column:
+    """The fold, from 0, that a document belongs to."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict each document's language, holding out one fold in four."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(fold_of("doc_id", 4) == 2, F.lit(False))
+    model = language.fit_languages(docs.filter(~held_out))
+    return language.label_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the 20 nearest vectors of every twentieth by inner product."""
+    return nearest.nearest_vectors(read_table(spark, sf_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
+
+
+def highest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find exactly the 20 highest integer inner products of every twentieth vector."""
+    return top_scores.top_scores(read_table(spark, sf_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding out one fold in five."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
+    labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]).filter(~held_out)
+    lexicon = toxicity.fit_lexicon(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted", "total", "words")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find personal data in every document; the counts are of base spans."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    count = lambda no: F.size(F.filter("base", lambda s: s["kind"] == no)).cast("long")
+    return found.select("doc_id", *(count(no).alias(f"n_{kind}") for no, kind in enumerate(personal_data.KINDS)),
+                        F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"), personal_data.as_text(F.col("spans")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), tokenizer_ranks())
