@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import language, mixing, nearest, packing, personal_data, top_scores, toxicity, url_filter
+from clickpulse.llm import language, mixing, near_duplicates as duplicates, nearest, packing, personal_data, top_scores, toxicity, url_filter
 from clickpulse.sources.tables import read_table
 
 #: Paths of whole domains that are allowed or blocked whatever the list says.
@@ -50,6 +50,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.label_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share 75 % of their five-word shingles."""
+    return duplicates.near_duplicates(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the 20 nearest vectors of every twentieth by inner product."""
     return nearest.nearest_vectors(read_table(spark, sf_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
