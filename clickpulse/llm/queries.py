@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import language, mixing, near_duplicates as duplicates, nearest, packing, personal_data, top_scores, toxicity, url_filter
+from clickpulse.llm import language, mixing, near_duplicates as duplicates, nearest, packing, personal_data, repeats, top_scores, toxicity, url_filter
 from clickpulse.sources.tables import read_table
 
 #: Paths of whole domains that are allowed or blocked whatever the list says.
@@ -87,6 +87,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), tokenizer_ranks())
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice in the documents."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents", ["doc_id", "text"])).drop("kept")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose each document's copies so that sources reach their shares."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents", ["doc_id", "source", "text"]), SOURCE_WEIGHTS)
