@@ -60,6 +60,11 @@ def _split(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFr
     return rows.filter(may), rows.filter(~may)
 
 
+def perhaps_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``ids``, and some others.  No row moves."""
+    return _split(rows, ids, key)[0]
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``ids``.  A filter drops most others where
     they are read, so that few rows move to meet the list."""

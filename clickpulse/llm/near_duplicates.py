@@ -6,9 +6,9 @@ demands more shared shingles before a pair is compared, so documents with
 common shingles take a longer one, by estimated cost.
 
 Large groups of near copies would make a pair of every two members.  Documents
-are first compared with one hub among those they share shingles with; later,
-only pairs that aren't linked through hubs yet are looked at.  The components
-are the same as if all pairs had been compared.
+are first compared with a few hubs, random members of the groups that share a
+shingle with them; later, only pairs that aren't linked through hubs yet are
+looked at.  The components are the same as if all pairs had been compared.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.bloom import with_ids
+from clickpulse.llm.bloom import perhaps_with_ids
 from clickpulse.llm.components import components
 from clickpulse.llm.shingles import grouped, mix, shingle_sets
 from clickpulse.llm.working import working_table
@@ -31,6 +31,8 @@ FREQUENT = 1 << 20
 MOST_SHARED = 4
 #: What comparing a pair costs, in looked-up shingles.
 COMPARISON = 50
+#: Hubs of a shingle that documents meet, first and for those then still apart.
+HUBS = (4, 12)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -87,7 +89,8 @@ def choose_prefix(counts: np.ndarray, percent: int) -> tuple[int, int]:
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
-    """A row per announced shingle: shingle, node, size and need (shared shingles that the document demands)."""
+    """A row per announced shingle: shingle, at (its place, rarest first), node,
+    size and need (shared shingles that the document demands)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +115,14 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], words: in
                                              names=["node", "size", "need", "shingles"])
 
     found = docs.select("doc_id", "text").mapInArrow(run, "node long, size int, need int, shingles array<long>")
-    return found.select(F.explode("shingles").alias("shingle"), "node", "size", "need")
+    return found.select(F.posexplode("shingles").alias("at", "shingle"), "node", "size", "need")
+
+
+def can_reach(percent: int, shared: Column, size: Column, last: Column, size_2: Column, last_2: Column) -> Column:
+    """Whether two sets may be alike that share ``shared`` announced shingles, the
+    last of them at ``last`` and ``last_2``: all others that they share come after it."""
+    most = shared + F.least(size - last, size_2 - last_2) - 1
+    return 100 * most >= percent * (size + size_2 - most)
 
 
 def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -125,8 +135,9 @@ def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, perc
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), lists], names=["doc_id", "node", "shingles"])
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = working_table(owners.join(nodes, "node").select("doc_id"), "jaccard-wanted")
-    sets = working_table(with_ids(docs, wanted, "doc_id").mapInArrow(run, "doc_id long, node long, shingles array<long>").dropDuplicates(["node"]), "jaccard-sets")
+    wanted = working_table(owners.join(nodes, "node"), "jaccard-wanted")
+    found = perhaps_with_ids(docs, wanted, "doc_id").mapInArrow(run, "doc_id long, node long, shingles array<long>")
+    sets = working_table(found, "jaccard-sets").join(wanted, ["doc_id", "node"], "left_semi")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -134,6 +145,45 @@ def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, perc
             .filter(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b"))
 
 
+def with_roots(met: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Give rows (shingle, node, ...) their node's root, itself where it has
+    none, and leave out shingles whose nodes have one root in common."""
+    same = Window.partitionBy("shingle")
+    rooted = met.withColumn("root", F.col("node")) if roots is None else met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return (rooted.withColumn("least", F.min("root").over(same)).withColumn("most", F.max("root").over(same))
+            .filter("least != most").drop("least", "most"))
+
+
+def hub_pairs(rooted: DataFrame, seeds: range, percent: int) -> DataFrame:
+    """Pairs (a, b) of a document and, for each seed, the hub of another root that it shares most shingles with."""
+    same = Window.partitionBy("shingle")
+    hubs = [F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), F.lit(seed).alias("seed"), "node", "size", "at", "root")).over(same) for seed in seeds]
+    # A hub stands for most shingles that a copy shares with it, but not for all, so what they share counts twice here.
+    return (rooted.withColumn("hubs", F.array(*hubs)).select("node", "size", "at", "root", F.explode("hubs").alias("hub")).filter("root != hub.root")
+            .groupBy("node", "size", "hub.seed", F.col("hub.node").alias("hub"), F.col("hub.size").alias("size_2"))
+            .agg(F.count("*").alias("shared"), F.max("at").alias("last"), F.max("hub.at").alias("last_2"))
+            .filter(can_reach(percent, 2 * F.col("shared"), *map(F.col, ("size", "last", "size_2", "last_2"))))
+            .groupBy("node", "seed").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+
+
+def apart_pairs(rooted: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of documents with different roots that share enough announced shingles to be alike."""
+    rooted = rooted.withColumn("_nodes", F.count("*").over(Window.partitionBy("shingle", "root")))
+    main = F.max(F.struct("_nodes", "root")).over(Window.partitionBy("shingle"))["root"]
+    rooted = working_table(rooted.withColumn("main", main).drop("_nodes"), "jaccard-apart")
+    other = rooted.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "need", "at", "root", "main")))
+    # Of two documents at least one is apart from the shingle's main group; if both are, the pair counts once.
+    once = (F.col("root_2") == F.col("main_2")) | (F.col("node") < F.col("node_2"))
+    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once)
+             .withColumn("first", F.col("node") < F.col("node_2")))
+    pick = lambda yes, no: F.when(F.col("first"), F.col(yes)).otherwise(F.col(no))
+    return (pairs.groupBy(pick("node", "node_2").alias("a"), pick("node_2", "node").alias("b"), pick("size", "size_2").alias("size"), pick("size_2", "size").alias("size_2"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_2")).alias("need"),
+                 F.max(pick("at", "at_2")).alias("last"), F.max(pick("at_2", "at")).alias("last_2"))
+            .filter(F.col("shared") >= F.col("need")).filter(can_reach(percent, *map(F.col, ("shared", "size", "last", "size_2", "last_2")))).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Return doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -153,31 +203,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     sized = described.filter("doc_id IS NOT NULL")
     owners = working_table(sized.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "jaccard-owners")
 
-    same = Window.partitionBy("shingle")
-    met = (prefixes(named, (shingles[order], known["n"].to_numpy(np.int64)[order]), words, percent)
-           .withColumn("hub", F.min(F.struct("node", "size")).over(same)).withColumn("last", F.max("node").over(same))
-           .filter(F.col("hub.node") != F.col("last")).drop("last").dropDuplicates(["shingle", "node"]))
-    met = working_table(met, "jaccard-met")
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    stars = (met.filter((F.col("node") != F.col("hub.node")) & close(F.col("size"), F.col("hub.size")))
-             .groupBy("node", F.col("hub.node").alias("hub")).count()
-             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    stars = working_table(alike(named, owners, working_table(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")), "jaccard-stars"), words, percent), "jaccard-star-links")
-    roots = components(stars)
-
-    rooted = met.drop("hub").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = F.min(F.struct("node", "root")).over(same)["root"]
-    rooted = rooted.withColumn("main", first).withColumn("last", F.max("root").over(same)).withColumn("least", F.min("root").over(same))
-    rooted = working_table(rooted.filter("last != least").drop("last", "least"), "jaccard-apart")
-    other = rooted.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "need", "root", "main")))
-    # Of two documents at least one is apart from the shingle's main group; if both are, the pair counts once.
-    once = (F.col("root_2") == F.col("main_2")) | (F.col("node") < F.col("node_2"))
-    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once & close(F.col("size"), F.col("size_2")))
-             .groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_2")).alias("need")).filter("shared >= need").select("a", "b"))
-    links = stars.unionByName(alike(named, owners, working_table(pairs, "jaccard-pairs"), words, percent))
-
-    grouped_nodes = owners.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    met = with_roots(prefixes(named, (shingles[order], known["n"].to_numpy(np.int64)[order]), words, percent), None)
+    met = working_table(met.drop("root").dropDuplicates(["shingle", "node"]), "jaccard-met")
+    links, roots = None, None
+    for seeds in (range(HUBS[0]), range(HUBS[0], sum(HUBS)), None):
+        rooted = with_roots(met, roots)
+        pairs = hub_pairs(rooted, seeds, percent) if seeds else apart_pairs(rooted, percent)
+        found = working_table(alike(named, owners, working_table(pairs, "jaccard-pairs"), words, percent), "jaccard-links")
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
+
+    grouped_nodes = owners.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped_nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_node = grouped_nodes.join(least, "root").select("node", "component_id")
     found = (sized.join(of_node, "node", "left")
