@@ -31,6 +31,8 @@ FREQUENT = 1 << 20
 MOST_SHARED = 4
 #: What comparing a pair costs, in looked-up shingles.
 COMPARISON = 50
+#: Bits of a set that are compared before the set itself.
+PARITIES = 4096
 #: Hubs of a shingle that documents meet, first and for those then still apart.
 HUBS = (4, 12)
 
@@ -125,24 +127,43 @@ def can_reach(percent: int, shared: Column, size: Column, last: Column, size_2:
     return 100 * most >= percent * (size + size_2 - most)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of ``shingles`` falls to each.  Two
+    sets differ in at least as many shingles as their bits do."""
+    counts = np.bincount((shingles & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are truly alike.  Sets are computed again for these documents only."""
+    """The pairs (a, b) of set ids whose sets are truly alike.
+
+    Sets are computed again for these documents only.  Their parities, a few
+    hundred bytes each, rule out most pairs, so that few whole sets move.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches, words):
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), lists], names=["doc_id", "node", "shingles"])
+            bits = pa.ListArray.from_arrays(np.arange(0, len(sets) * (PARITIES // 64) + 1, PARITIES // 64, dtype=np.int32), pa.array(np.concatenate([parities(s) for s in sets])))
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()), bits, lists], names=["node", "n", "bits", "shingles"])
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = working_table(owners.join(nodes, "node"), "jaccard-wanted")
-    found = perhaps_with_ids(docs, wanted, "doc_id").mapInArrow(run, "doc_id long, node long, shingles array<long>")
-    sets = working_table(found, "jaccard-sets").join(wanted, ["doc_id", "node"], "left_semi")
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", both.alias("both"), (F.size("a_set") + F.size("b_set")).alias("sum"))
-            .filter(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b"))
+    wanted = working_table(owners.join(nodes, "node").select("doc_id"), "jaccard-wanted")
+    sets = working_table(perhaps_with_ids(docs, wanted, "doc_id").mapInArrow(run, "node long, n int, bits array<long>, shingles array<long>"), "jaccard-sets")
+
+    def side(rows: DataFrame, name: str, column: str) -> DataFrame:
+        return rows.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"of_{name}"))
+
+    total = F.col("n_a") + F.col("n_b")
+    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = working_table(pairs.join(side(sets, "a", "bits"), "a").join(side(sets, "b", "bits"), "b")
+                         .filter(100 * (total - apart) >= percent * (total + apart)).select("a", "b").distinct(), "jaccard-near")
+    sets = perhaps_with_ids(sets, near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+            .select("a", "b", both.alias("both"), total.alias("total"))
+            .filter(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b").distinct())
 
 
 def with_roots(met: DataFrame, roots: DataFrame | None) -> DataFrame:
