@@ -11,7 +11,7 @@ window are repeats.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,17 +64,23 @@ def span_bytes(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
     return one_of_each.join(by_row, "row").select("text", "spans").mapInArrow(run, "span long, anchor long, bytes binary")
 
 
+def _runs(spans: list[int], windows: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """Span, first and last of each run of neighbours among each span's ``windows`` (ascending)."""
+    found = []
+    for span, at in zip(spans, windows):
+        if len(at):
+            cuts = np.flatnonzero(np.diff(at) > 1)
+            found += [(span, a, b) for a, b in zip(at[np.append(0, cuts + 1)].tolist(), at[np.append(cuts, -1)].tolist())]
+    columns = zip(*found) if found else [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=["span", "first", "last"])
+
+
 def runs_in_shards(spans: DataFrame, shards: int, window: int) -> DataFrame:
     """Runs of windows (span, first, last) that occur in two of ``spans`` (span, anchor, bytes) with the same anchor."""
 
     def run(shard: pa.Table) -> pa.Table:
         again = repeated_windows([x.as_py() for x in shard["bytes"]], window)
-        found = []
-        for span, flags in zip(shard["span"].to_pylist(), again):
-            edge = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
-            found += [(span, a, b - 1) for a, b in zip(edge[::2].tolist(), edge[1::2].tolist())]
-        columns = zip(*found) if found else [[]] * 3
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=["span", "first", "last"])
+        return pa.Table.from_batches([_runs(shard["span"].to_pylist(), map(np.flatnonzero, again))])
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     return spans.groupBy(shard.alias("shard")).applyInArrow(run, _SPAN_RUN)
@@ -96,7 +102,8 @@ def runs_by_hash(spans: DataFrame, window: int) -> DataFrame:
 
     each = working_table(spans.mapInArrow(run, "span long, hashes array<long>").select("span", F.posexplode("hashes").alias("at", "hash")), "repeats-windows")
     again = each.groupBy("hash").count().filter("count > 1").select("hash")
-    return each.join(again, "hash").select("span", F.col("at").alias("first"), F.col("at").alias("last"))
+    by_span = each.join(again, "hash").groupBy("span").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    return by_span.mapInArrow(lambda batches: (_runs(b["span"].to_pylist(), (x.values.to_numpy() for x in b["at"])) for b in batches), _SPAN_RUN)
 
 
 def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
