@@ -63,8 +63,8 @@ def uniform_draw(seed: int, purpose: str, row_id: str | Column) -> Column:
     order, so a generated table is identical however Spark splits the work.
     """
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), col_of(row_id))
-    low32 = F.pmod(h, F.lit(1 << 32))
-    return (low32.cast("double") + F.lit(0.5)) / F.lit(float(1 << 32))
+    bits = F.shiftrightunsigned(h, 12)  # 52 bits and the half below are exact in a double
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
 def hex_id16(seed: int, row_id: str | Column) -> Column:

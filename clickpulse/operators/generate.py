@@ -29,22 +29,6 @@ FUNNEL_CONTINUE: tuple[tuple[str, float, float, float], ...] = (
     ("purchase", 0.40, 5.0, 120.0),
 )
 
-# Name lists for invented shopper ids (first.lastNNNN), as the shop's
-# producer uses them.
-FIRST_NAMES: tuple[str, ...] = (
-    "Olivia", "Liam", "Emma", "Noah", "Charlotte", "Oliver", "Amelia", "Elijah", "Ava", "Mateo", "Sophia",
-    "Lucas", "Isabella", "Levi", "Mia", "Leo", "Luna", "Ezra", "Harper", "Luca", "Camila", "Asher", "Evelyn",
-    "Milo", "Gianna", "Aria", "Hudson", "Scarlett", "Elias", "Chloe", "Benjamin",
-)
-LAST_NAMES: tuple[str, ...] = (
-    "Smith", "Johnson", "Williams", "Brown", "Jones", "Garcia", "Miller", "Davis", "Rodriguez", "Martinez",
-    "Hernandez", "Lopez", "Gonzalez", "Wilson", "Anderson", "Thomas", "Taylor", "Moore", "Jackson", "Martin",
-    "Lee", "Perez", "Thompson", "White", "Harris", "Sanchez", "Clark", "Ramirez", "Lewis", "Robinson",
-)
-
-# Log-normal item prices: exp(N(mu, sigma)), rounded to cents (median e^3.7 = 40.45).
-PRICE_MU, PRICE_SIGMA = 3.7, 0.5
-
 ZIPF_ALPHA = 1.2
 VIEW_SPREAD_SECONDS = 86_400            # views fall within one day of t0
 DEFAULT_T0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
@@ -55,40 +39,6 @@ _WEIGHT_SCALE = float(1 << 44)
 _BLOCK = 1 << 16
 
 
-def _pick(values: tuple[str, ...], draw: Column) -> Column:
-    """The entry of ``values`` at floor(draw * len), for a draw in (0, 1)."""
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.floor(draw * F.lit(len(values))) + 1).cast("int"))
-
-
-def user_table(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` shopper ids ``first.lastNNNN`` in lower case; ids may repeat."""
-    rows = spark.range(n)
-    first = _pick(FIRST_NAMES, uniform_draw(seed, "first_name", "id"))
-    last = _pick(LAST_NAMES, uniform_draw(seed, "last_name", "id"))
-    digits = F.floor(uniform_draw(seed, "user_digits", "id") * F.lit(10_000)).cast("int")
-    return rows.select(F.format_string("%s.%s%04d", F.lower(first), F.lower(last), digits).alias("user_id"))
-
-
-def catalog_table(spark: SparkSession, n: int, seed: int = 99) -> DataFrame:
-    """``n`` items: item ``i`` is in category ``i mod 8``, its id is the
-    category's first three letters upper-cased, a hyphen and ``i`` in five
-    digits, and its price is log-normal, rounded to cents.
-
-    The normal draw is Box-Muller over two uniform draws.
-    """
-    from clickpulse.schema import CATEGORIES
-
-    rows = spark.range(n)
-    category = F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), (F.col("id") % len(CATEGORIES) + 1).cast("int"))
-    u1, u2 = uniform_draw(seed, "price_u1", "id"), uniform_draw(seed, "price_u2", "id")
-    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
-    price = F.round(F.exp(F.lit(PRICE_MU) + F.lit(PRICE_SIGMA) * normal), 2)
-    return rows.select(
-        F.format_string("%s-%05d", F.upper(F.substring(category, 1, 3)), F.col("id")).alias("item_id"),
-        category.alias("category"), price.alias("price_usd"))
-
-
 def item_number(item_id: str | Column = "item_id") -> Column:
     """The digits after the hyphen of an item id, as a long."""
     c = F.col(item_id) if isinstance(item_id, str) else item_id

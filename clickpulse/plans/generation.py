@@ -52,9 +52,9 @@ def generated_events(spark: SparkSession, base: str, n: int | None = None, seed:
     return generate.assemble_events(sessions, seed, t0, start_index)
 
 
-def assemble_events(spark: SparkSession, base: str) -> DataFrame:
-    """The canonical generated event table for the default size and seed."""
-    return generated_events(spark, base)
+def assemble_events(spark: SparkSession, base: str, start_index: int = 0) -> DataFrame:
+    """The canonical generated event table for the default size and seed, its ids following ``start_index``."""
+    return generated_events(spark, base, start_index=start_index)
 
 
 def traffic_generation(spark: SparkSession, base: str, n: int | None = None, seed: int = SEED,

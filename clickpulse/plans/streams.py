@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from clickpulse.operators import kpis
 from clickpulse.schema import TOPIC_SCHEMA
 from clickpulse.session import run_folder
-from clickpulse.sources.tables import shop_events
+from clickpulse.sources.tables import shop_events, table_path
 from clickpulse.streaming import kpi_streams, landing, store
 
 
 def topic_table_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw topic records of ``<base>/event_messages.parquet`` as a stream."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "event_messages.parquet")
+    """Raw topic records of ``<base>/event_messages.parquet`` as a stream.
+
+    The table may be a folder of files or a single file.  A single file can't
+    be streamed by its own path, so it is picked by name from ``base``.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    table = table_path(base, "event_messages")
+    if store.is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", "event_messages.parquet").parquet(base)
 
 
 def run_kpi_stream(raw: DataFrame, kpi: str, folder: str) -> None:

@@ -41,6 +41,7 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _BAD,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # ISO-8601 date and time, optional fraction, optional Z or +hh:mm offset.
@@ -64,8 +65,10 @@ def decode_events(raw: DataFrame, value_col: str = "value", keep: tuple[str, ...
     """Decode a binary or string JSON ``value`` column into the eight event
     fields plus ``is_corrupt``; columns named in ``keep`` are carried over."""
     text = F.col(value_col).cast("string")
+    # The parser stops after the first object; as an array's only element, the text can hold nothing else.
+    alone = F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1
     parsed = raw.select(*keep, text.alias("_text")).select(
-        *keep, "_text", F.from_json("_text", _WIRE_SCHEMA, _JSON_OPTIONS).alias("e")
+        *keep, "_text", F.when(alone, F.from_json("_text", _WIRE_SCHEMA, _JSON_OPTIONS)).alias("e")
     )
     ts, ts_ok = parse_iso_timestamp(F.col("e.timestamp"))
     present = F.col("_text").isNotNull() & (F.length("_text") > 0)

@@ -492,7 +492,8 @@ def run_all(decoded: DataFrame, out: str, checkpoints: str, processing_time: str
             for q in queries:
                 q.awaitTermination()
         else:
-            decoded.sparkSession.streams.awaitAnyTermination()
+            while all(q.isActive for q in queries):  # the session's other streams don't matter
+                queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:

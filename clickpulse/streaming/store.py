@@ -63,6 +63,11 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, at = _fs_path(spark, path)
+    return fs.exists(at) and fs.getFileStatus(at).isDirectory()
+
+
 def _delete(spark: SparkSession, folder: str) -> None:
     """Remove a partition folder this module has just written."""
     fs, path = _fs_path(spark, folder)

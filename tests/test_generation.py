@@ -96,25 +96,21 @@ def test_traffic_laws(spark, sf001, tmp_path):
     assert back.select(*EVENT_FIELDS).exceptAll(left).count() == 0
 
 
-def test_user_and_catalog_tables(spark):
-    users = generate.user_table(spark, 5000, seed=42)
-    assert users.count() == 5000
-    assert users.where(~F.col("user_id").rlike(r"^[a-z]+\.[a-z]+\d{4}$")).count() == 0
-    cat = generate.catalog_table(spark, 2000, seed=99).cache()
-    rows = cat.orderBy("item_id").collect()
-    assert cat.select("item_id").distinct().count() == 2000
-    from clickpulse.schema import CATEGORIES
-    for r in rows[:16]:
-        i = int(r.item_id.split("-")[1])
-        assert r.category == CATEGORIES[i % 8] and r.item_id.startswith(r.category[:3].upper() + "-")
-    median = cat.agg(F.percentile_approx("price_usd", 0.5)).first()[0]
-    mean = cat.agg(F.avg("price_usd")).first()[0]
-    assert abs(median - 40.45) < 2.5 and abs(mean - 45.83) < 2.5
-    assert cat.where(F.col("price_usd") <= 0).count() == 0
-
-
 def test_session_ids_are_distinct_hex(spark):
     from clickpulse.functions.columns import hex_id16
     ids = spark.range(2_000_000).select(hex_id16(SEED, "id").alias("sid"))
     assert ids.select("sid").distinct().count() == 2_000_000
     assert ids.where(~F.col("sid").rlike("^[0-9a-f]{16}$")).count() == 0
+
+
+def test_draws_are_finer_than_32_bits(spark):
+    from clickpulse.functions.columns import uniform_draw
+    draws = spark.range(1000).select(uniform_draw(1, "fine", "id").alias("u"))
+    assert draws.filter("u <= 0 OR u >= 1").count() == 0
+    assert draws.filter("u * 4294967296D - 0.5D != floor(u * 4294967296D)").count() > 900
+
+
+def test_event_ids_follow_the_start_index(spark, sf0001):
+    from clickpulse.plans import generation
+    first = [generation.assemble_events(spark, sf0001, start).agg(F.min("event_id")).first()[0] for start in (0, 500)]
+    assert first[1] == first[0] + 500
