@@ -13,7 +13,7 @@ looked at.  The components are the same as if all pairs had been compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -141,28 +141,31 @@ def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, perc
     hundred bytes each, rule out most pairs, so that few whole sets move.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches, words):
-            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
-            bits = pa.ListArray.from_arrays(np.arange(0, len(sets) * (PARITIES // 64) + 1, PARITIES // 64, dtype=np.int32), pa.array(np.concatenate([parities(s) for s in sets])))
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()), bits, lists], names=["node", "n", "bits", "shingles"])
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return lists(batches, parities)
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = working_table(owners.join(nodes, "node").select("doc_id"), "jaccard-wanted")
-    sets = working_table(perhaps_with_ids(docs, wanted, "doc_id").mapInArrow(run, "node long, n int, bits array<long>, shingles array<long>"), "jaccard-sets")
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return lists(batches, lambda s: s.view(np.int64))
 
-    def side(rows: DataFrame, name: str, column: str) -> DataFrame:
-        return rows.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"of_{name}"))
+    def lists(batches: Iterator[pa.RecordBatch], of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches, words):
+            values = [of(s) for s in sets]
+            column = pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]).astype(np.int32), pa.array(np.concatenate(values)))
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()), column], names=["node", "n", "of"])
+
+    def with_both(pairs: DataFrame, part: Callable, job: str) -> DataFrame:
+        """``pairs`` with size and ``part`` of both sets."""
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = working_table(owners.join(nodes, "node").select("doc_id"), "jaccard-wanted")
+        sets = working_table(perhaps_with_ids(docs, wanted, "doc_id").mapInArrow(part, "node long, n int, of array<long>"), job)
+        side = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("of").alias(f"of_{name}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
 
     total = F.col("n_a") + F.col("n_b")
     apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = working_table(pairs.join(side(sets, "a", "bits"), "a").join(side(sets, "b", "bits"), "b")
-                         .filter(100 * (total - apart) >= percent * (total + apart)).select("a", "b").distinct(), "jaccard-near")
-    sets = perhaps_with_ids(sets, near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    near = working_table(with_both(pairs, bits, "jaccard-parities").filter(100 * (total - apart) >= percent * (total + apart)).select("a", "b").distinct(), "jaccard-near")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .select("a", "b", both.alias("both"), total.alias("total"))
+    return (with_both(near, whole, "jaccard-sets").select("a", "b", both.alias("both"), total.alias("total"))
             .filter(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b").distinct())
 
 
