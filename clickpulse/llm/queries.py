@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
     held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]).filter(~held_out)
-    lexicon = toxicity.fit_lexicon(docs.join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(toxicity.labelled_sample(docs, labels))
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted", "total", "words")
 
 

@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm.bloom import perhaps_with_ids
+from clickpulse.llm.working import working_table
+
 #: Letters that look like the Latin ones below them.
 LOOKALIKES = str.maketrans("авеіјкмнорсѕтухαβεικνορτυχ",
                            "abeijkmhopcstyxabeikvoptux")
@@ -95,6 +98,15 @@ def _terms(text: str) -> set[str]:
     return {w + " " for w in words if len(w) > 2} | {w[:n] for w in words for n in STEMS if len(w) >= n}
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 3000, seed: int = 1) -> DataFrame:
+    """Text and toxic of about ``per_label`` random documents of each label.
+    They are drawn among ``labels`` (doc_id, toxic), so that few texts move to meet them."""
+    known = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = working_table(known.sampleBy("toxic", {k: min(1.0, per_label / n) for k, n in sizes.items()}, seed), "toxicity-sample")
+    return perhaps_with_ids(docs.select("doc_id", "text"), drawn, "doc_id").join(drawn, "doc_id").select("text", "toxic")
+
+
 def fit_lexicon(labelled: DataFrame, per_label: int = 3000, most_terms: int = 5000, least_evidence: float = 30.0, seed: int = 1) -> Lexicon:
     """Learn terms, weights and the final curve from ``labelled`` (text, toxic 0 or 1).
 
