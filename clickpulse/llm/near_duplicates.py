@@ -6,9 +6,10 @@ demands more shared shingles before a pair is compared, so documents with
 common shingles take a longer one, by estimated cost.
 
 Large groups of near copies would make a pair of every two members.  Documents
-are first compared with a few hubs, random members of the groups that share a
-shingle with them; later, only pairs that aren't linked through hubs yet are
-looked at.  The components are the same as if all pairs had been compared.
+are first compared with a few hubs of the groups that share a shingle with them:
+the member with fewest shingles of its own, which edited copies of one text all
+resemble, and random ones.  Later, only pairs that aren't linked through hubs
+yet are looked at.  The components are the same as if all pairs had been compared.
 """
 
 from __future__ import annotations
@@ -31,10 +32,8 @@ FREQUENT = 1 << 20
 MOST_SHARED = 4
 #: What comparing a pair costs, in looked-up shingles.
 COMPARISON = 50
-#: Bits of a set that are compared before the set itself.
-PARITIES = 4096
-#: Hubs of a shingle that documents meet, first and for those then still apart.
-HUBS = (4, 12)
+#: Random hubs of a shingle that documents meet, first and for those then still apart.
+HUBS = (3, 12)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -92,13 +91,14 @@ def choose_prefix(counts: np.ndarray, percent: int) -> tuple[int, int]:
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
     """A row per announced shingle: shingle, at (its place, rarest first), node,
-    size and need (shared shingles that the document demands)."""
+    size, need (shared shingles that the document demands) and common (thousandths
+of its shingles that are frequent)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = shared.value
         for _, sets in _sets(batches, words):
-            nodes, sizes, needs, lists = [], [], [], []
+            nodes, sizes, needs, commons, lists = [], [], [], [], []
             for node, s in {set_id(s): s for s in sets if len(s)}.items():
                 counts = np.zeros(len(s), np.int64)
                 if len(known):
@@ -110,14 +110,15 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], words: in
                 nodes.append(node)
                 sizes.append(len(s))
                 needs.append(need)
+                commons.append(1000 * np.count_nonzero(counts) // len(s))
                 lists.append(s[:length].view(np.int64))
             offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             shingles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*lists, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(needs, pa.int32()), shingles],
-                                             names=["node", "size", "need", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), *(pa.array(x, pa.int32()) for x in (sizes, needs, commons)), shingles],
+                                             names=["node", "size", "need", "common", "shingles"])
 
-    found = docs.select("doc_id", "text").mapInArrow(run, "node long, size int, need int, shingles array<long>")
-    return found.select(F.posexplode("shingles").alias("at", "shingle"), "node", "size", "need")
+    found = docs.select("doc_id", "text").mapInArrow(run, "node long, size int, need int, common int, shingles array<long>")
+    return found.select(F.posexplode("shingles").alias("at", "shingle"), "node", "size", "need", "common")
 
 
 def can_reach(percent: int, shared: Column, size: Column, last: Column, size_2: Column, last_2: Column) -> Column:
@@ -127,13 +128,28 @@ def can_reach(percent: int, shared: Column, size: Column, last: Column, size_2:
     return 100 * most >= percent * (size + size_2 - most)
 
 
+def may_meet(percent: int, size: Column, at: Column, size_2: Column, at_2: Column) -> Column:
+    """Whether two sets may be alike that share the shingle at ``at`` and ``at_2``, whatever else they share."""
+    return can_reach(percent, F.least(at, at_2) + 1, size, at, size_2, at_2)
+
+
 def parities(shingles: np.ndarray) -> np.ndarray:
     """Bits that tell whether an odd number of ``shingles`` falls to each.  Two
-    sets differ in at least as many shingles as their bits do."""
-    counts = np.bincount((shingles & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES)
+    sets differ in at least as many shingles as their bits do.  Larger sets
+    have more bits, a power of two."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def bits_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """How many bits differ between two sets' parities; the longer ones are folded to the length of the others."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())  # of signed numbers it would count the bits of their size
+
+
 def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are truly alike.
 
@@ -161,9 +177,15 @@ def alike(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, perc
         side = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("of").alias(f"of_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b")
 
+    def not_ruled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [np.split(batch[c].flatten().to_numpy(), np.cumsum(batch[c].value_lengths().to_numpy())[:-1]) if batch.num_rows else [] for c in ("of_a", "of_b")]
+            apart = np.array([bits_apart(x, y) for x, y in zip(*sides)], np.int64)
+            total = batch["n_a"].to_numpy().astype(np.int64) + batch["n_b"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(100 * (total - apart) >= percent * (total + apart)))
+
+    near = working_table(with_both(pairs, bits, "jaccard-parities").mapInArrow(not_ruled_out, "a long, b long").distinct(), "jaccard-near")
     total = F.col("n_a") + F.col("n_b")
-    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = working_table(with_both(pairs, bits, "jaccard-parities").filter(100 * (total - apart) >= percent * (total + apart)).select("a", "b").distinct(), "jaccard-near")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (with_both(near, whole, "jaccard-sets").select("a", "b", both.alias("both"), total.alias("total"))
             .filter(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b").distinct())
@@ -179,15 +201,19 @@ def with_roots(met: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def hub_pairs(rooted: DataFrame, seeds: range, percent: int) -> DataFrame:
-    """Pairs (a, b) of a document and, for each seed, the hub of another root that it shares most shingles with."""
+    """Pairs (a, b) of a document and those hubs of other roots that it shares most shingles with, one for each draw of hubs."""
     same = Window.partitionBy("shingle")
-    hubs = [F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), F.lit(seed).alias("seed"), "node", "size", "at", "root")).over(same) for seed in seeds]
+    draws = [F.xxhash64("node", F.lit(seed)) for seed in seeds] + ([-F.col("common").cast("long")] if 0 in seeds else [])
+    hubs = [F.min(F.struct(draw.alias("draw"), "node", "size", "at", "root")).over(same) for draw in draws]
+    others = F.array_distinct(F.transform(F.array(*hubs), lambda h: F.struct(*(h[c].alias(c) for c in ("node", "size", "at", "root")))))
+    most = Window.partitionBy("node").orderBy(F.desc("shared"), "hub")
     # A hub stands for most shingles that a copy shares with it, but not for all, so what they share counts twice here.
-    return (rooted.withColumn("hubs", F.array(*hubs)).select("node", "size", "at", "root", F.explode("hubs").alias("hub")).filter("root != hub.root")
-            .groupBy("node", "size", "hub.seed", F.col("hub.node").alias("hub"), F.col("hub.size").alias("size_2"))
+    return (rooted.withColumn("hubs", others).select("node", "size", "at", "root", F.explode("hubs").alias("hub"))
+            .filter((F.col("root") != F.col("hub.root")) & may_meet(percent, *map(F.col, ("size", "at", "hub.size", "hub.at"))))
+            .groupBy("node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("size_2"))
             .agg(F.count("*").alias("shared"), F.max("at").alias("last"), F.max("hub.at").alias("last_2"))
             .filter(can_reach(percent, 2 * F.col("shared"), *map(F.col, ("size", "last", "size_2", "last_2"))))
-            .groupBy("node", "seed").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
+            .withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= len(draws))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
@@ -199,7 +225,7 @@ def apart_pairs(rooted: DataFrame, percent: int) -> DataFrame:
     other = rooted.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "need", "at", "root", "main")))
     # Of two documents at least one is apart from the shingle's main group; if both are, the pair counts once.
     once = (F.col("root_2") == F.col("main_2")) | (F.col("node") < F.col("node_2"))
-    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once)
+    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once & may_meet(percent, *map(F.col, ("size", "at", "size_2", "at_2"))))
              .withColumn("first", F.col("node") < F.col("node_2")))
     pick = lambda yes, no: F.when(F.col("first"), F.col(yes)).otherwise(F.col(no))
     return (pairs.groupBy(pick("node", "node_2").alias("a"), pick("node_2", "node").alias("b"), pick("size", "size_2").alias("size"), pick("size_2", "size").alias("size_2"))
