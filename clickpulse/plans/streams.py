@@ -123,18 +123,18 @@ def table_sizes(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
 
 def backfill(events: DataFrame, out: str) -> None:
     """Recompute all eight KPI tables in batch from landed events and replace
-    the stored tables (written as batch 0 of a fresh changelog).
+    the stored tables: readers ignore whatever was stored before.
 
     Each table reads only its own columns of the events; the mean per user
     is computed from the user table just written, not from the events again.
     """
     spark = events.sparkSession
+    batch_id = store.new_run()
 
     def write(name: str, rows: DataFrame) -> str:
         cols = [f.name for f in kpi_streams.TABLES[name].schema.fields]
-        folder = kpi_streams.table_folder(out, name)
-        (rows.select(*cols).withColumn(store.BATCH, F.lit(0).cast("long"))
-         .write.mode("overwrite").partitionBy(store.BATCH).parquet(folder))
+        folder = store.partition_path(kpi_streams.table_folder(out, name), batch_id)
+        rows.select(*cols).write.parquet(folder)
         return folder
 
     write("item", kpis.item_stats(kpis.item_counts(events)))
@@ -145,6 +145,7 @@ def backfill(events: DataFrame, out: str) -> None:
     write("revenue", kpis.revenue(events))
     write("category", kpis.category_sales(events))
     write("rps", kpis.event_rate(events))
+    kpi_streams.replace_from(spark, out, batch_id)
 
 
 def kpi_batch_backfill(spark: SparkSession, base: str) -> DataFrame:

@@ -69,6 +69,7 @@ TABLES: dict[str, Table] = {t.name: t for t in [
     Table("revenue", ("window_start",), _schema(("window_start", _TS), ("sum_price_usd", _DOUBLE))),
     Table("category", ("category",), _schema(("category", _STR), ("total_units", _LONG), ("total_revenue", _DOUBLE))),
     Table("rps", ("window_start",), _schema(("window_start", _TS), ("rps", _LONG))),
+    Table("replaced", ("doc_id",), _schema(("doc_id", _STR))),
 ]}
 
 
@@ -80,38 +81,46 @@ def table_folder(out: str, table: str) -> str:
 _FROM_TOTALS = {"user": "user", "funnel": "item", "category": "category"}
 
 
-def _totals_view(spark: SparkSession, out: str, table: str, stamped: bool = False) -> DataFrame:
-    t = TABLES["totals"]
+def _totals_log(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Every stored revision of a keyed total, in the form of ``table``, with updated_at."""
     kind = _FROM_TOTALS[table]
-    full = T.StructType(t.schema.fields + [T.StructField(store.BATCH, T.LongType())])
-    log = spark.read.schema(full).parquet(table_folder(out, "totals")).where(F.col("kind") == F.lit(kind))
-    values = [f.name for f in t.schema.fields if f.name not in t.keys]
-    latest = log.groupBy("key").agg(F.max(F.struct(store.BATCH, *values)).alias("_w"))
-    rows = latest.select("key", *[F.col(f"_w.{v}").alias(v) for v in values])
-    stamp = ["updated_at"] if stamped else []
+    rows = store.read_log(spark, table_folder(out, "totals"), TABLES["totals"].schema).where(F.col("kind") == F.lit(kind))
+    written = ["updated_at", store.BATCH]
     if table == "user":
-        return rows.select(F.col("key").alias("user_id"), F.col("events").alias("total_interactions"), *stamp)
+        return rows.select(F.col("key").alias("user_id"), F.col("events").alias("total_interactions"), *written)
     if table == "category":
         return rows.select(F.col("key").alias("category"), F.col("units").alias("total_units"),
-                           F.col("revenue").alias("total_revenue"), *stamp)
-    return (rows.select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase", *stamp)
+                           F.col("revenue").alias("total_revenue"), *written)
+    return (rows.select(F.col("key").alias("item_id"), "view", "click", "add_to_cart", "purchase", *written)
             .withColumn("cr_view_click", safe_ratio("click", "view"))
             .withColumn("cr_click_purchase", safe_ratio("purchase", "click")))
 
 
+def replace_from(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Have readers ignore everything stored before ``batch_id``."""
+    _write(spark.createDataFrame([("global",)], TABLES["replaced"].schema), out, "replaced", batch_id)
+
+
 def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False) -> DataFrame:
     """The current contents of a stored KPI table: latest row per key.
 
-    User, funnel and category rows written by the keyed-totals stream are
-    read from its changelog, pruned to their kind's partitions; with
-    ``stamped`` they carry ``updated_at``, the time of the micro-batch that
-    last changed the key.
+    User, funnel and category rows come from the changelog of the keyed
+    totals, pruned to their kind's partitions, and from the table's own.
+    With ``stamped`` they carry ``updated_at``, the time of the micro-batch
+    that last changed the key (null in rows of the table's own changelog).
     """
     t = TABLES[table]
     cols = [f.name for f in t.schema.fields]
-    if table in _FROM_TOTALS and store.exists(spark, table_folder(out, "totals")):
-        return _totals_view(spark, out, table, stamped).select(*cols, *(["updated_at"] if stamped else []))
-    rows = store.read_latest(spark, table_folder(out, table), t.schema, t.keys).select(*cols)
+    log = store.read_log(spark, table_folder(out, table), t.schema)
+    if table in _FROM_TOTALS:
+        log = log.withColumn("updated_at", F.lit(None).cast("timestamp"))
+        if store.exists(spark, table_folder(out, "totals")):
+            log = log.unionByName(_totals_log(spark, out, table))
+        cols += ["updated_at"] * stamped
+    replaced = store.batch_ids(spark, table_folder(out, "replaced"))
+    if replaced:
+        log = log.where(F.col(store.BATCH) >= F.lit(max(replaced)))
+    rows = store.latest(log, t.keys).select(*cols)
     return rows.where(F.col("item_id").isNotNull()) if table == "item_counts" else rows
 
 
@@ -227,12 +236,13 @@ class _RunCache:
         self.batch_id, self.row = batch_id, row
 
 
-def _counts_between(spark: SparkSession, out: str, lo, hi, items_only: bool = True) -> DataFrame:
-    """Latest per-second counts of windows starting in [lo, hi) (None: open
-    end).  The bounds reach the Parquet scan, so old files are skipped.
+def _counts_between(spark: SparkSession, out: str, batch_id: int, lo, hi, items_only: bool = True) -> DataFrame:
+    """Latest per-second counts that the run of ``batch_id`` stored for windows
+    starting in [lo, hi) (None: open end).  The bounds reach the Parquet scan, so old files are skipped.
     ``items_only`` leaves out the group of events without an item."""
     t = TABLES["item_counts"]
-    log = store.read_log(spark, table_folder(out, "item_counts"), t.schema)
+    log = (store.read_log(spark, table_folder(out, "item_counts"), t.schema)
+           .where(F.col(store.BATCH) >= F.lit(store.run_start(batch_id))))
     if items_only:
         log = log.where(F.col("item_id").isNotNull())
     if lo is not None:
@@ -289,7 +299,7 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
             return
         if with_rps:
             seconds = written.select("window_start").distinct()
-            span = _counts_between(spark, out, observed["min_ws"],
+            span = _counts_between(spark, out, batch_id, observed["min_ws"],
                                    observed["max_ws"] + dt.timedelta(seconds=window_seconds), items_only=False)
             per_second = (span.join(seconds, "window_start", "left_semi")
                           .groupBy("window_start").agg(F.sum("cnt").alias("rps")))
@@ -310,7 +320,7 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
         newly = None
         if fold is not None and fold != fold_prev:
             lo = fold_prev - width if fold_prev is not None else None
-            newly = kpis.item_stats(_counts_between(spark, out, lo, fold - width))
+            newly = kpis.item_stats(_counts_between(spark, out, batch_id, lo, fold - width))
             merged = _merge_stats(newly, closed) if closed is not None else newly
             closed, _ = _write(merged, out, "item_closed", batch_id)
         marks_row = spark.createDataFrame([("global", seen, fold)], TABLES["item_marks"].schema)
@@ -321,7 +331,7 @@ def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
             touched = touched.unionByName(newly.select("item_id"))
         touched = touched.distinct()
         open_lo = fold - width if fold is not None else None
-        parts = [kpis.item_stats(_counts_between(spark, out, open_lo, None).join(touched, "item_id", "left_semi"))]
+        parts = [kpis.item_stats(_counts_between(spark, out, batch_id, open_lo, None).join(touched, "item_id", "left_semi"))]
         if closed is not None:
             parts.append(closed.join(touched, "item_id", "left_semi"))
         _write(_merge_stats(*parts), out, "item", batch_id)
@@ -462,8 +472,10 @@ def start_kpi(decoded: DataFrame, kpi: str, out: str, checkpoint: str, available
     """
     prefer_rocksdb(decoded.sparkSession)
     spec = KPI_STREAMS[kpi]
+    handle = handler or spec.handler(out)
+    first = store.run_of(decoded.sparkSession, checkpoint)
     writer = (spec.aggregate(decoded).writeStream.outputMode("update")
-              .foreachBatch(handler or spec.handler(out))
+              .foreachBatch(lambda rows, batch_id: handle(rows, first + batch_id))
               .option("checkpointLocation", checkpoint)
               .queryName(f"kpi_{kpi}_{abs(hash(checkpoint)) % 10**8}"))
     if available_now:
@@ -521,7 +533,8 @@ def per_batch_handler(out: str) -> Callable[[DataFrame, int], None]:
 def start_per_batch(decoded: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the stateless per-batch-scope query over decoded events."""
     cols = ["user_id", "item_id", "category", "price_usd", "interaction_type"]
-    writer = (decoded.select(*cols).writeStream.foreachBatch(per_batch_handler(out))
+    handle, first = per_batch_handler(out), store.run_of(decoded.sparkSession, checkpoint)
+    writer = (decoded.select(*cols).writeStream.foreachBatch(lambda rows, batch_id: handle(rows, first + batch_id))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

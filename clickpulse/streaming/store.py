@@ -3,12 +3,16 @@
 Each micro-batch writes its changed rows into the folder ``batch_id=N``,
 replacing that folder.  Writing batch N again (a retried or replayed batch)
 replaces exactly that folder, so the table is unchanged; readers take the row
-of the largest batch id per key.  ``compact`` folds the partitions into one
-snapshot when the log grows long.
+of the largest batch id per key.
+
+Spark counts a stream's micro-batches from 0 for each checkpoint.  Stored ids
+start with the second in which the checkpoint was first used, so a newer run
+over the same tables wins over an older one.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+#: Micro-batches that one run may store before its ids reach the next second's.
+RUN = 10**9
+
+
+def new_run() -> int:
+    """The first batch id of a run that starts now."""
+    return int(time.time()) * RUN
+
+
+def run_start(batch_id: int) -> int:
+    """The first batch id of the run that ``batch_id`` belongs to."""
+    return batch_id - batch_id % RUN
+
+
+def run_of(spark: SparkSession, checkpoint: str) -> int:
+    """The first batch id of the stream with this checkpoint, kept beside Spark's own files in it."""
+    kept = f"{checkpoint.rstrip('/')}/stored_run"
+    if not exists(spark, kept):
+        # A checkpoint from before ids held their run goes on with Spark's ids.
+        first = 0 if exists(spark, f"{checkpoint.rstrip('/')}/offsets") else new_run()
+        spark.createDataFrame([(first,)], "first long").coalesce(1).write.parquet(kept)
+    return spark.read.schema("first long").parquet(kept).first()["first"]
 
 
 def partition_path(folder: str, batch_id: int) -> str:
@@ -82,19 +108,23 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(folder)
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """The ids of the stored batches, from the names of their folders."""
+    if not exists(spark, folder):
+        return []
+    fs, path = _fs_path(spark, folder)
+    prefix = f"{BATCH}="
+    return [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
+           if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def newest_partition(spark: SparkSession, folder: str, schema: T.StructType, before: int) -> DataFrame | None:
-    """The newest partition with a batch id below ``before``, or None.
+    """The newest partition of the same run with a batch id below ``before``, or None.
 
     For snapshot tables, where each batch writes the whole current state:
     only folder names are listed and a single partition is read.
     """
-    if not exists(spark, folder):
-        return None
-    fs, path = _fs_path(spark, folder)
-    prefix = f"{BATCH}="
-    ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-           if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-    older = [i for i in ids if i < before]
+    older = [i for i in batch_ids(spark, folder) if run_start(before) <= i < before]
     if not older:
         return None
     return spark.read.schema(schema).parquet(partition_path(folder, max(older)))
@@ -107,18 +137,12 @@ def latest_before(spark: SparkSession, folder: str, schema: T.StructType, batch_
     return part.first() if part is not None else None
 
 
-def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
-    """One row per key: the one written by the largest batch id.
+def latest(log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per key of ``log``: the one written by the largest batch id.
 
     A ``max`` over (batch_id, values) is a partial aggregate, so a key
     rewritten by every batch is combined per task before the shuffle.
     """
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_w")
-    return (read_log(spark, folder, schema).groupBy(*keys).agg(latest)
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    return (log.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_w"))
             .select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values]))
-
-
-def compact(spark: SparkSession, folder: str, schema: T.StructType, keys: tuple[str, ...], out: str) -> None:
-    """Write the latest row per key as a new table at ``out`` (one snapshot)."""
-    read_latest(spark, folder, schema, keys).write.mode("overwrite").parquet(out)
