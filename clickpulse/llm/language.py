@@ -166,6 +166,8 @@ def best_labels(scores: np.ndarray, starts: np.ndarray, switch: float = SWITCH)
 
 def label_texts(model: LanguageModel, texts: list[str]) -> pd.DataFrame:
     """Per text: lang_pred, score, and spans as ``language:letters`` in order."""
+    if not model.languages:
+        return pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": 0.0, "spans": ""})
     parts = []
     small = [i for i, t in enumerate(texts) if len(t) <= CHARS]
     for chosen in ([small] if small else []) + [[i] for i, t in enumerate(texts) if len(t) > CHARS]:
@@ -178,7 +180,7 @@ def label_texts(model: LanguageModel, texts: list[str]) -> pd.DataFrame:
                 parts.append((np.asarray(chosen)[words.text_of_word + done], scores, size))
             done += len(group) if len(chosen) > 1 else 0
     out = pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": 0.0, "spans": ""})
-    if not parts or not model.languages:
+    if not parts:
         return out
     text, scores, size = (np.concatenate(x) for x in zip(*parts))
     starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
@@ -202,7 +204,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``docs`` (with a column text) with lang_pred, score and spans added.
 
     ``spans`` lists ``language:letters`` in reading order.  Null texts and
-    texts without a letter are ``und`` with score 0.  Any columns of those
+    texts without a letter are ``und`` with score 0, and so are all when ``model`` knows no language.  Any columns of those
     names in ``docs`` are replaced; all others are kept.
     """
     kept = docs.drop("lang_pred", "score", "spans")
