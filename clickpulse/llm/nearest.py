@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.vectors import blocks_of, matrix, rank_hits, usable_vectors
+from clickpulse.llm.vectors import best_distinct, blocks_of, matrix, rank_hits, usable_vectors
 from clickpulse.llm.working import working_table
 
 #: Vectors and queries of a bucket that are compared at once; larger buckets are dealt out in blocks.
@@ -73,7 +73,7 @@ def hashed(vectors: DataFrame, longest: float, alike: bool, tables: int, probes:
 
 
 def best_of_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The ``k`` largest inner products of each query with ``vectors`` but its own row; smaller ids first among equals."""
+    """The ``k`` largest inner products of each query with ``vectors`` but its own, one per vec_id; smaller ids first among equals."""
     hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if queries.num_rows and vectors.num_rows:
         q, x = (matrix(t["vector"].combine_chunks()) for t in (queries, vectors))
@@ -82,13 +82,15 @@ def best_of_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         x, x_ids = x[order], x_ids[order]
         rough = q @ x.T
         slack = 1e-12 * np.linalg.norm(x, axis=1).max()
-        last = max(0, len(x) - k - 1)
-        least = np.partition(rough, last, axis=1)[:, last]
+        starts = np.flatnonzero(np.append(True, x_ids[1:] != x_ids[:-1]))
+        last = max(0, len(starts) - k - 1)
+        by_id = rough if len(starts) == len(x) else np.maximum.reduceat(rough, starts, axis=1)
+        least = np.partition(by_id, last, axis=1)[:, last]
         for i, own in enumerate(q_ids):
             near = np.flatnonzero(rough[i] >= least[i] - slack * np.linalg.norm(q[i]))
             near = near[x_ids[near] != own]
             exact = (x[near] * q[i]).sum(1)  # summed alike for each row, so equal vectors tie exactly
-            top = np.lexsort((x_ids[near], -exact))[:k]
+            top = best_distinct(x_ids[near], exact, k)
             hits.append((np.full(len(top), own), x_ids[near][top], exact[top]))
     columns = [np.concatenate(c) for c in zip(*hits)] if hits else [[]] * 3
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
@@ -115,11 +117,12 @@ def nearest_vectors(table: DataFrame, is_query, k: int = 20, tables: int = 16, p
     ``is_query`` is a condition on vec_id.  A query's own row is no candidate,
     and equal scores rank by vec_id.  Zero vectors take no part, nor do those
     that ``usable_vectors`` leaves out.  Queries whose buckets hold under ``k``
-    vectors are compared with all of them instead.
+    vectors are compared with all of them instead.  A vec_id with several rows
+    counts once, with its highest score.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     vectors = working_table(usable_vectors(table).withColumn("length", length).filter("length > 0"), "vectors")
-    n, shortest, longest = vectors.agg(F.count("*"), F.min("length"), F.max("length")).first()
+    n, shortest, longest = vectors.agg(F.count_distinct("vec_id"), F.min("length"), F.max("length")).first()
     alike = not n or longest - shortest < 1e-3 * longest
     queries = vectors.filter(is_query)
     by_hash = lambda rows, tables, probes, query: hashed(rows, longest, alike, tables, probes, query)

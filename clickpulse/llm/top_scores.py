@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.vectors import matrix, rank_hits, usable_vectors
+from clickpulse.llm.vectors import best_distinct, matrix, rank_hits, usable_vectors
 from clickpulse.llm.working import working_table
 
 #: Rows of a block of vectors and of queries, and blocks of vectors that one task compares in turn.
@@ -41,7 +41,7 @@ def resolutions(dimension: int) -> list[int]:
 
 
 class BestScores:
-    """The best ``k`` scores so far of a block of queries."""
+    """The best ``k`` scores so far of a block of queries, one per vec_id."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray, k: int):
         self.ids, self.rows, self.k = ids, rows, k
@@ -52,7 +52,7 @@ class BestScores:
 
     def keep(self, i: int, ids: np.ndarray, scores: np.ndarray) -> None:
         ids, scores = np.append(self.best[i][0], ids), np.append(self.best[i][1], scores)
-        top = np.lexsort((ids, -scores))[:self.k]
+        top = best_distinct(ids, scores, self.k)
         self.best[i] = ids[top], scores[top]
         if len(top) == self.k:
             self.least[i] = scores[top[-1]]
@@ -70,7 +70,7 @@ class BestScores:
             may &= (statistics @ segment_statistics(rows, segments).T >= (self.least - slack)[:, None]) | ~fresh
         for i, own in enumerate(self.ids):
             left = np.flatnonzero(may[i])
-            left = left[(ids[left] != own) & ~np.isin(ids[left], self.best[i][0])]
+            left = left[ids[left] != own]
             if len(left):
                 self.keep(i, ids[left], rows[left] @ self.rows[i])
 
@@ -101,7 +101,8 @@ def top_scores(table: DataFrame, is_query, k: int = 20, scale: int = 64) -> Data
 
     Components x count as floor(scale * x).  ``is_query`` is a condition on
     vec_id; equal scores rank by vec_id.  Vectors that ``usable_vectors``
-    leaves out take no part.
+    leaves out take no part.  A vec_id with several rows counts once, with its
+    highest score.
     """
     parts = F.transform("vector", lambda x: F.floor(x.cast("double") * scale))
     rows = working_table(usable_vectors(table).select("vec_id", parts.alias("parts")), "integer-vectors")

@@ -32,6 +32,12 @@ def blocks_of(count: int | Column, size: int) -> Column:
     return F.greatest(F.ceil((F.lit(count) if isinstance(count, int) else count) / size), F.lit(1)).cast("int")
 
 
+def best_distinct(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` best distinct ids have their highest scores, best first; smaller ids first among equals."""
+    order = np.lexsort((ids, -scores))
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+
+
 def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of each query's ``k`` best distinct hits; equal scores rank by vec_id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -47,6 +47,13 @@ def test_nearest_vectors_are_mostly_found(spark):
     assert found >= 0.9 * 45 * 20
 
 
+def test_repeated_rows_count_once(spark):
+    _, df = table(spark)
+    for search in (top_scores, nearest_vectors):
+        once, twice = ({(r.query_id, r.rank): (r.vec_id, r.score) for r in search(rows, F.col("vec_id") % 20 == 0).collect()} for rows in (df, df.union(df)))
+        assert len(once) == 45 * 20 and once == twice
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.5, 0.5], 0), (20, [0.0, 0.0], 0)], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_vectors(few, F.col("vec_id") % 20 == 0).collect()] == [(0, 1)]
