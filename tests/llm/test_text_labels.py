@@ -84,3 +84,16 @@ def test_redaction(spark):
     clean = {r.doc_id: r.text for r in redact(docs).collect()}
     assert clean[0] == "é <EMAIL><EMAIL>, <IP> 256.1.1.1; <CARD>, 4111111111111112. <PHONE>. x@y"
     assert clean[1] == "" and clean[2] is None
+
+
+def test_data_that_strict_formats_miss(spark):
+    # All addresses and numbers are made up for the test.
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881", "378282246310005", "6011000990139424", "4222222222222"]
+    texts = [f"write to user{i}@mail{i % 7}.example.com or +1 ({200 + i}) 555-01{i % 100:02}, from 10.0.{i}.7 with {cards[i % 6]} or 98079157628{i:05}" for i in range(120)]
+    missed = {"ask jane [at] example.com now": "ask <EMAIL> now", "9807915762804490 4845168114407329 paid": "9807915762804490 <CARD> paid",
+              "2024 4111 1111 1111 1111 paid": "2024 <CARD> paid", "ring +1 (826) 555-4081 190.137.223.204 ok": "ring <PHONE> <IP> ok",
+              "ring (826) 555-4081 ok": "ring <PHONE> ok", "from 2010-2015 in 1203 4410 2231 ok": "from 2010-2015 in 1203 4410 2231 ok"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *missed])], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [clean[len(texts) + i] for i in range(len(missed))] == list(missed.values())
+    assert clean[3].endswith("or 9807915762800003")
