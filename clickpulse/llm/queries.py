@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import language, mixing, near_duplicates as duplicates, nearest, packing, personal_data, repeats, top_scores, toxicity, url_filter
+from clickpulse.llm import language, mixing, near_duplicates as duplicates, nearest, packing, personal_data, repeats, shards, top_scores, toxicity, url_filter
 from clickpulse.sources.tables import read_table
 
 #: Paths of whole domains that are allowed or blocked whatever the list says.
@@ -95,3 +95,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose each document's copies so that sources reach their shares."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents", ["doc_id", "source", "text"]), SOURCE_WEIGHTS)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put all documents into 16 shards of nearly equal bytes.  Adding a shard may move any of them, so no grown shard is named."""
+    dealt = shards.deal_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), 16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
