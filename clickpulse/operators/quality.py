@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import epoch_floor, seconds_between
 from clickpulse.operators.sequence import exclusive_prefix_max
-from clickpulse.schema import EVENT_FIELDS
+from clickpulse.schema import EVENT_FIELDS, STEPS
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
@@ -103,3 +103,23 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, block_seconds: int
             .agg(F.sum("_rows").alias("row_count"),
                  F.sum(F.when(late, F.col("_rows")).otherwise(F.lit(0))).alias("late_rows"),
                  F.max(F.when(late, behind)).alias("max_behind_seconds")))
+
+
+def clean_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per distinct event with unified spelling and gaps filled from the catalog, its number of copies, and why it is unusable, if it is.
+
+    Outer spaces and case don't tell types and shoppers apart, nor hyphens and
+    underscores types.  ``reject_reason`` names the first field that makes an
+    event unusable: no time, an unknown type, or an item that isn't in the
+    catalog, whose ``item_id`` must be unique.
+    """
+    items = catalog.select("item_id", F.col("category").alias("_category"), F.col("price_usd").alias("_price"), F.lit(True).alias("_known"))
+    filled = events.join(items, "item_id", "left").select(
+        "event_id", "session_id", F.lower(F.trim("user_id")).alias("user_id"), "item_id",
+        F.coalesce("category", "_category").alias("category"), F.coalesce("price_usd", "_price").alias("price_usd"),
+        F.translate(F.lower(F.trim("interaction_type")), "-", "_").alias("interaction_type"), "timestamp", "received_at", "_known")
+    usable_type = F.coalesce(F.col("interaction_type").isin(*STEPS), F.lit(False))
+    reason = (F.when(F.col("timestamp").isNull(), "timestamp").when(~usable_type, "interaction_type")
+              .when(F.col("_known").isNull(), "item_id"))
+    return (filled.groupBy(*EVENT_FIELDS, "_known").agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+            .select(*EVENT_FIELDS, "received_at", "copies", reason.alias("reject_reason")))

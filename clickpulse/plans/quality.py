@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import quality
 from clickpulse.session import run_folder
@@ -94,3 +95,29 @@ SELECT to_timestamp(epoch_us(received_at) // 3600000000 * 3600) AS arrival_hour,
        max(behind) FILTER (WHERE horizon IS NOT NULL AND behind > 60) AS max_behind_seconds
 FROM x GROUP BY ALL
 """
+
+
+def clean_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write usable events to the clean table and all others, with the reason, to a quarantine; return both.
+
+    They lie side by side, as ``rejected=false`` and ``rejected=true`` under ``out``.
+    """
+    out = out or run_folder(spark, "clean_events")
+    cleaned = quality.clean_events(shop_events(spark, base), catalog(spark, base))
+    cleaned.withColumn("rejected", F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy("rejected").parquet(out)
+    return spark.read.schema(cleaned.schema).parquet(out).select(*cleaned.columns)
+
+
+CLEAN_EVENTS_SQL = """
+WITH f AS (
+  SELECT e.event_id, e.session_id, lower(trim(e.user_id, ' ')) AS user_id, e.item_id, coalesce(e.category, c.category) AS category,
+         coalesce(e.price_usd, c.price_usd) AS price_usd, replace(lower(trim(e.interaction_type, ' ')), '-', '_') AS interaction_type,
+         e."timestamp", e.received_at, c.item_id IS NOT NULL AS known
+  FROM shop_events e LEFT JOIN catalog c ON c.item_id = e.item_id)
+SELECT event_id, session_id, user_id, item_id, category, price_usd, interaction_type, "timestamp", min(received_at) AS received_at,
+       count(*)::BIGINT AS copies,
+       CASE WHEN "timestamp" IS NULL THEN 'timestamp'
+            WHEN interaction_type IS NULL OR interaction_type NOT IN ('view', 'click', 'add_to_cart', 'purchase') THEN 'interaction_type'
+            WHEN NOT known THEN 'item_id' END AS reject_reason
+FROM f GROUP BY event_id, session_id, user_id, item_id, category, price_usd, interaction_type, "timestamp", known
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import reports
 from clickpulse.session import run_folder
-from clickpulse.sources import kpi_log
+from clickpulse.sources import kpi_log, kpi_snapshot
 from clickpulse.sources.tables import kpi_writes
 
 
@@ -200,6 +200,43 @@ FROM ({_partials_sql('category', 'total_units:BIGINT,total_revenue:DOUBLE')}) GR
 """
 
 
+def store_compaction(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Fold the write log into a snapshot, and return it.
+
+    The four reads of the KPI store are compared before and after; the job
+    fails if any row differs.  Running it again folds only newer writes.
+    """
+    folder, writes = folder or run_folder(spark, "kpi_snapshot"), kpi_writes(spark, base)
+    snapshot = kpi_snapshot.compact(writes, folder)
+    reads = {
+        "keyed store": (kpi_log.materialize_store(writes), kpi_snapshot.keyed_store(snapshot), ("index_name", "doc_id")),
+        "time series": (kpi_log.series_latest(writes), kpi_snapshot.series_latest(snapshot), ("index_name", "window_start")),
+        "user totals": (cumulative_user_totals(spark, base), kpi_snapshot.cumulative_totals(snapshot, "user", "user_id"), ("user_id",)),
+        "category totals": (cumulative_category_totals(spark, base), kpi_snapshot.cumulative_totals(snapshot, "category", "category"), ("category",)),
+    }
+    for name, (before, after, keys) in reads.items():
+        wrong = kpi_snapshot.differences(before, after, keys)
+        if wrong:
+            raise RuntimeError(f"{name}: {wrong} rows differ after folding")
+    return snapshot.select("index_name", "doc_key", "source", "run_id", "batch_id", F.col("written_at").alias("updated_at"),
+                           "revisions", "batches", "total_interactions", "total_units", "total_revenue")
+
+
+STORE_COMPACTION_SQL = f"""
+WITH w AS (
+  SELECT *, CASE operation WHEN 'upsert' THEN doc_id
+            ELSE strftime(CAST(json_extract_string(source, '$.window_start') AS TIMESTAMPTZ), '%Y-%m-%dT%H:%M:%SZ') END AS doc_key
+  FROM kpi_writes WHERE operation = 'index' OR doc_id IS NOT NULL)
+SELECT index_name, doc_key, arg_max(source, (written_at, write_seq)) AS source, arg_max(run_id, (written_at, write_seq)) AS run_id,
+       arg_max(batch_id, (written_at, write_seq)) AS batch_id, max(written_at) AS updated_at, count(*)::BIGINT AS revisions,
+       any_value(coalesce(u.batches, c.batches)) AS batches, any_value(u.total_interactions) AS total_interactions,
+       any_value(c.total_units) AS total_units, any_value(c.total_revenue) AS total_revenue
+FROM w LEFT JOIN ({CUMULATIVE_USER_TOTALS_SQL}) u ON index_name = 'user' AND doc_key = u.user_id
+       LEFT JOIN ({CUMULATIVE_CATEGORY_TOTALS_SQL}) c ON index_name = 'category' AND doc_key = c.category
+GROUP BY index_name, doc_key
+"""
+
+
 def write_index(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Route the write log to one index per KPI: the latest document per key
     for keyed targets, every revision for time series; returns documents per

@@ -9,14 +9,16 @@ folder of the shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.operators import kpis
-from clickpulse.schema import TOPIC_SCHEMA
+from clickpulse.schema import KPI_TARGETS, TOPIC_SCHEMA
 from clickpulse.session import run_folder
+from clickpulse.sources import search_index
 from clickpulse.sources.tables import shop_events, table_path
-from clickpulse.streaming import kpi_streams, landing, store
+from clickpulse.streaming import carts, kpi_streams, landing, store
 
 
 def topic_table_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,10 +86,10 @@ def event_rate_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_events(spark: SparkSession, raw: DataFrame, folder: str) -> str:
-    """Land ``raw`` topic records under ``folder``; returns the landed path."""
-    landed, quarantine = f"{folder}/landed", f"{folder}/quarantine"
-    for q in landing.start_landing(raw, landed, quarantine, f"{folder}/checkpoints", available_now=True):
-        q.awaitTermination()
+    """Land ``raw`` topic records under ``folder``, then quarantine the corrupt ones; returns the landed path."""
+    landed, checkpoints = f"{folder}/landed", f"{folder}/checkpoints"
+    landing.start_landing(raw, landed, f"{checkpoints}/landed", available_now=True).awaitTermination()
+    landing.start_quarantine(spark, landed, f"{folder}/quarantine", f"{checkpoints}/quarantine", available_now=True).awaitTermination()
     return landed
 
 
@@ -99,47 +101,53 @@ def land_events_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(landed).select(*[f.name for f in landing.LANDED_SCHEMA.fields])
 
 
+def abandoned_cart_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions that put an item into the cart and did not buy within half an hour."""
+    folder = run_folder(spark, "abandoned_carts")
+    decoded = landing.decode_topic(topic_table_stream(spark, base))
+    carts.start_abandoned_carts(decoded, f"{folder}/carts", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(carts.ABANDONED).parquet(f"{folder}/carts")
+
+
 def kpi_stream_all(spark: SparkSession, base: str) -> DataFrame:
-    """The whole job: decode the topic once into the landed table, fan the
-    landed stream out to every KPI table (one query and checkpoint each),
-    and report the row count of each stored table."""
+    """The whole job: decode the topic once into the landed table, and fan the
+    landed stream out to every KPI table.  Returns all tables, a row per field."""
     folder = run_folder(spark, "kpi_stream_all")
     landed = land_events(spark, topic_table_stream(spark, base), folder)
-    decoded = landing.read_landed_stream(spark, landed)
     out = f"{folder}/tables"
-    kpi_streams.run_all(decoded, out, f"{folder}/checkpoints/kpis", available_now=True)
-    return table_sizes(spark, out, ["item", "user", "avg", "funnel", "active_users", "revenue", "category", "rps"])
+    kpi_streams.run_all(landing.read_landed_stream(spark, landed), out, f"{folder}/checkpoints/kpis", available_now=True)
+    return stored_fields(spark, out)
 
 
-def table_sizes(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
-    """(kpi, rows) for each stored KPI table."""
-    sizes = [kpi_streams.read_table(spark, out, t).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("kpi"), "rows") for t in tables]
-    result = sizes[0]
-    for s in sizes[1:]:
-        result = result.unionByName(s)
-    return result
+def stored_fields(spark: SparkSession, out: str) -> DataFrame:
+    """(index_name, doc_key, field, value, estimate) for each field of each row of the eight KPI tables."""
+    tables = [search_index.fields(kpi_streams.read_table(spark, out, t), t) for t in KPI_TARGETS]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def backfill(events: DataFrame, out: str) -> None:
     """Recompute all eight KPI tables in batch from landed events and replace
-    the stored tables: readers ignore whatever was stored before.
+    the stored tables.
 
-    Each table reads only its own columns of the events; the mean per user
-    is computed from the user table just written, not from the events again.
+    ``events`` must be all that the streams of these tables have read so far,
+    and the streams be stopped.  When they resume, readers see what they count
+    from then on in addition (``kpi_streams.read_table``).
+
+    Each table reads only its own columns of the events; the stats per item and
+    the mean per user are computed from the counts and the user table just
+    written, not from the events again.
     """
     spark = events.sparkSession
     batch_id = store.new_run()
 
-    def write(name: str, rows: DataFrame) -> str:
-        cols = [f.name for f in kpi_streams.TABLES[name].schema.fields]
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        schema = kpi_streams.TABLES[name].schema
         folder = store.partition_path(kpi_streams.table_folder(out, name), batch_id)
-        rows.select(*cols).write.parquet(folder)
-        return folder
+        rows.select(*schema.names).write.parquet(folder)
+        return spark.read.schema(schema).parquet(folder)
 
-    write("item", kpis.item_stats(kpis.item_counts(events)))
-    user_folder = write("user", kpis.user_totals(events))
-    write("avg", kpis.avg_per_user(spark.read.parquet(user_folder)))
+    write("item", kpis.item_stats(write("item_counts", kpis.item_counts(events))))
+    write("avg", kpis.avg_per_user(write("user", kpis.user_totals(events))))
     write("funnel", kpis.funnel(events))
     write("active_users", kpis.active_users(events, exact=True))
     write("revenue", kpis.revenue(events))
@@ -149,10 +157,10 @@ def backfill(events: DataFrame, out: str) -> None:
 
 
 def kpi_batch_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild all eight KPI tables from ``shop_events`` and report their sizes."""
+    """Rebuild all eight KPI tables from ``shop_events``, and return them, a row per field."""
     out = f"{run_folder(spark, 'kpi_backfill')}/tables"
     backfill(shop_events(spark, base), out)
-    return table_sizes(spark, out, ["item", "user", "avg", "funnel", "active_users", "revenue", "category", "rps"])
+    return stored_fields(spark, out)
 
 
 # --- SQL statements of the stream results ------------------------------------
@@ -189,6 +197,16 @@ FROM d
 
 LAND_EVENTS_STREAM_SQL = DECODED_TOPIC_SQL
 
+ABANDONED_CART_STREAM_SQL = f"""
+WITH e AS ({DECODED_TOPIC_SQL}),
+c AS (SELECT session_id, min("timestamp") AS cart_time, arg_min({{'u': user_id, 'i': item_id, 'p': price_usd}}, ("timestamp", "partition", "offset")) AS first
+      FROM e WHERE interaction_type = 'add_to_cart' AND session_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY session_id)
+SELECT session_id, first.u AS user_id, first.i AS item_id, first.p AS price_usd, cart_time FROM c
+WHERE cart_time + INTERVAL 30 MINUTE <= (SELECT max("timestamp") FROM e) - INTERVAL 60 SECOND
+  AND NOT EXISTS (SELECT 1 FROM e WHERE e.session_id = c.session_id AND e.interaction_type = 'purchase'
+                  AND e."timestamp" BETWEEN cart_time AND cart_time + INTERVAL 30 MINUTE)
+"""
+
 
 def _over_decoded(sql: str) -> str:
     """A batch KPI statement re-aimed from shop_events at the decoded topic."""
@@ -201,6 +219,7 @@ def stream_oracles() -> dict[str, str]:
 
     return {
         "land_events_stream": LAND_EVENTS_STREAM_SQL,
+        "abandoned_cart_stream": ABANDONED_CART_STREAM_SQL,
         "item_rate_stream": _over_decoded(ev.ITEM_STATS_SQL),
         "user_activity_stream": _over_decoded(ev.USER_TOTALS_SQL),
         "funnel_stream": _over_decoded(ev.FUNNEL_CONVERSION_SQL),

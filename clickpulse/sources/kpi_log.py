@@ -9,7 +9,7 @@ aggregate, so a key written millions of times is still combined per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,21 @@ def store_docs(store: DataFrame, target: str) -> DataFrame:
     return parse_doc(store.where(F.col("index_name") == F.lit(target)), target)
 
 
-def revision_log(writes: DataFrame) -> DataFrame:
-    """Every append to a time series as a typed row; nothing merged."""
-    parsed = F.from_json("source", _SERIES_SCHEMA)
+def parse_series(source: Column) -> tuple[Column, Column]:
+    """Window start and value of a time series' document, for rows with their ``index_name``."""
+    parsed = F.from_json(source, _SERIES_SCHEMA)
     value = F.lit(None).cast("double")
     for target, field in SERIES_VALUE_FIELD.items():
-        value = F.when(F.col("index_name") == F.lit(target), F.col(f"_d.{field}")).otherwise(value)
-    ts, _ = parse_iso_timestamp(F.col("_d.window_start"))
-    return (writes.where(F.col("operation") == F.lit("index")).withColumn("_d", parsed)
+        value = F.when(F.col("index_name") == F.lit(target), parsed[field]).otherwise(value)
+    return parse_iso_timestamp(parsed["window_start"])[0], value
+
+
+def revision_log(writes: DataFrame) -> DataFrame:
+    """Every append to a time series as a typed row; nothing merged."""
+    window, value = parse_series(F.col("source"))
+    return (writes.where(F.col("operation") == F.lit("index"))
             .select("write_seq", "index_name", "run_id", "batch_id", "written_at",
-                    ts.alias("window_start"), value.alias("value")))
+                    window.alias("window_start"), value.alias("value")))
 
 
 def series_latest(writes: DataFrame) -> DataFrame:

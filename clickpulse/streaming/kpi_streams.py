@@ -32,7 +32,9 @@ from clickpulse.operators.analytics import SKETCH_RSD
 from clickpulse.streaming import store
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-WATERMARK = "60 seconds"
+#: Seconds that a record may lag behind the newest event time before windowed KPIs drop it.
+DELAY = 60
+WATERMARK = f"{DELAY} seconds"
 
 _LONG, _DOUBLE, _STR, _TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
 
@@ -69,7 +71,7 @@ TABLES: dict[str, Table] = {t.name: t for t in [
     Table("revenue", ("window_start",), _schema(("window_start", _TS), ("sum_price_usd", _DOUBLE))),
     Table("category", ("category",), _schema(("category", _STR), ("total_units", _LONG), ("total_revenue", _DOUBLE))),
     Table("rps", ("window_start",), _schema(("window_start", _TS), ("rps", _LONG))),
-    Table("replaced", ("doc_id",), _schema(("doc_id", _STR))),
+    Table("replaced", ("doc_id",), _schema(("doc_id", _STR), ("upto", _LONG))),
 ]}
 
 
@@ -97,8 +99,78 @@ def _totals_log(spark: SparkSession, out: str, table: str) -> DataFrame:
 
 
 def replace_from(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Have readers ignore everything stored before ``batch_id``."""
-    _write(spark.createDataFrame([("global",)], TABLES["replaced"].schema), out, "replaced", batch_id)
+    """Have readers take the tables stored as ``batch_id`` for all that the streams have stored so far.
+
+    For each changelog the last batch before is noted.  What a stream that
+    resumes stores later is told apart by it.
+    """
+    marks = [(name, max((i for i in store.batch_ids(spark, table_folder(out, name)) if i < batch_id), default=-1)) for name in TABLES]
+    _write(spark.createDataFrame(marks, TABLES["replaced"].schema), out, "replaced", batch_id)
+
+
+@dataclass(frozen=True)
+class Backfill:
+    """The newest backfill of a folder of KPI tables: its batch, and the last batch before it in each changelog."""
+    batch_id: int
+    upto: dict[str, int]
+
+    def parts(self, log: DataFrame, name: str) -> DataFrame:
+        """``log`` with ``part``: counted before the backfill, filled by it, grown (stored by a stream that resumed) or fresh (by a new one)."""
+        batch = F.col(store.BATCH)
+        part = (F.when(batch == F.lit(self.batch_id), "filled").when(batch > F.lit(self.batch_id), "fresh")
+                .when(batch > F.lit(self.upto.get(name, -1)), "grown").otherwise("counted"))
+        return log.withColumn("part", part)
+
+    def resumed(self, spark: SparkSession, out: str, name: str) -> bool:
+        return any(self.upto.get(name, -1) < i < self.batch_id for i in store.batch_ids(spark, table_folder(out, name)))
+
+
+def newest_backfill(spark: SparkSession, out: str) -> Backfill | None:
+    stored = store.batch_ids(spark, table_folder(out, "replaced"))
+    if not stored:
+        return None
+    marks = spark.read.schema(TABLES["replaced"].schema).parquet(store.partition_path(table_folder(out, "replaced"), max(stored)))
+    return Backfill(max(stored), {r.doc_id: r.upto for r in marks.collect()})
+
+
+def _join_backfill(log: DataFrame, t: Table) -> DataFrame:
+    """One row per key of a ``log`` with parts.
+
+    A stream that resumes goes on with the totals it had.  What these grew by
+    since the backfill is added to the backfilled value, so that corrections
+    last and nothing counts twice.  Distinct users can't be added up; there the
+    larger number holds.  Rows of a fresh stream stand for themselves.
+    """
+    names = ("counted", "filled", "grown", "fresh")
+    values = [c for c in log.columns if c not in (*t.keys, store.BATCH, "part")]
+    latest = [F.max(F.when(F.col("part") == p, F.struct(store.BATCH, *values))).alias(p) for p in names]
+    run = lambda part: F.floor(F.col(f"{part}.{store.BATCH}") / store.RUN)
+
+    def value(c: str):
+        counted, filled, grown, fresh = (F.col(f"{p}.{c}") for p in names)
+        if isinstance(log.schema[c].dataType, T.TimestampType):
+            joined = F.coalesce(grown, filled)
+        elif c == "active_users":
+            joined = F.greatest(filled, grown)
+        else:
+            before = F.coalesce(F.when(run("counted") == run("grown"), counted), F.lit(0))
+            joined = F.when(grown.isNull(), filled).otherwise(F.coalesce(filled, F.lit(0)) + (grown - before))
+        return F.when(F.col("fresh").isNotNull(), fresh).otherwise(joined).alias(c)
+
+    rows = (log.groupBy(*t.keys).agg(*latest).where(F.coalesce("filled.batch_id", "grown.batch_id", "fresh.batch_id").isNotNull())
+            .select(*t.keys, *map(value, values)))
+    if t.name == "funnel":
+        rows = rows.withColumn("cr_view_click", safe_ratio("click", "view")).withColumn("cr_click_purchase", safe_ratio("purchase", "click"))
+    return rows
+
+
+def _recomputed(spark: SparkSession, out: str, table: str, backfill: Backfill) -> DataFrame:
+    """Rows of ``item`` or ``avg`` that a resumed stream changed: not sums, so taken from the counts per second and from the users."""
+    if table == "avg":
+        return kpis.avg_per_user(read_table(spark, out, "user"))
+    counts = store.read_log(spark, table_folder(out, "item_counts"), TABLES["item_counts"].schema)
+    changed = backfill.parts(counts, "item_counts").where("part = 'grown'").select("item_id").distinct()
+    return kpis.item_stats(read_table(spark, out, "item_counts").join(changed, "item_id", "left_semi"))
 
 
 def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False) -> DataFrame:
@@ -108,19 +180,30 @@ def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False)
     totals, pruned to their kind's partitions, and from the table's own.
     With ``stamped`` they carry ``updated_at``, the time of the micro-batch
     that last changed the key (null in rows of the table's own changelog).
+    A backfill replaces all that streams had stored; what they count after it
+    comes on top (``_join_backfill``).
     """
     t = TABLES[table]
     cols = [f.name for f in t.schema.fields]
-    log = store.read_log(spark, table_folder(out, table), t.schema)
+    backfill = newest_backfill(spark, out)
+    parts = backfill.parts if backfill else lambda log, name: log
+    log = parts(store.read_log(spark, table_folder(out, table), t.schema), table)
     if table in _FROM_TOTALS:
         log = log.withColumn("updated_at", F.lit(None).cast("timestamp"))
         if store.exists(spark, table_folder(out, "totals")):
-            log = log.unionByName(_totals_log(spark, out, table))
+            log = log.unionByName(parts(_totals_log(spark, out, table), "totals"))
         cols += ["updated_at"] * stamped
-    replaced = store.batch_ids(spark, table_folder(out, "replaced"))
-    if replaced:
-        log = log.where(F.col(store.BATCH) >= F.lit(max(replaced)))
-    rows = store.latest(log, t.keys).select(*cols)
+    if backfill is None:
+        rows = store.latest(log, t.keys)
+    elif table in ("item", "avg"):
+        log = log.where("part IN ('filled', 'fresh')").drop("part")
+        if backfill.resumed(spark, out, table):
+            changed = _recomputed(spark, out, table, backfill).withColumn(store.BATCH, F.lit(backfill.batch_id + 1))
+            log = log.unionByName(changed.select(*log.columns))
+        rows = store.latest(log, t.keys)
+    else:
+        rows = _join_backfill(log, t)
+    rows = rows.select(*cols)
     return rows.where(F.col("item_id").isNotNull()) if table == "item_counts" else rows
 
 
@@ -242,7 +325,7 @@ def _counts_between(spark: SparkSession, out: str, batch_id: int, lo, hi, items_
     ``items_only`` leaves out the group of events without an item."""
     t = TABLES["item_counts"]
     log = (store.read_log(spark, table_folder(out, "item_counts"), t.schema)
-           .where(F.col(store.BATCH) >= F.lit(store.run_start(batch_id))))
+           .where(F.col(store.BATCH).between(store.run_start(batch_id), store.run_start(batch_id) + store.RUN - 1)))
     if items_only:
         log = log.where(F.col("item_id").isNotNull())
     if lo is not None:
@@ -262,7 +345,7 @@ def _merge_stats(*parts: DataFrame) -> DataFrame:
                                        F.sum("total_interactions").alias("total_interactions"))
 
 
-def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = 60,
+def item_handler(out: str, scope: str = "cumulative", delay_seconds: int = DELAY,
                  window_seconds: int = 1, with_rps: bool = False) -> Callable[[DataFrame, int], None]:
     """Store the changed per-second counts, then refresh the stats of the
     items they touch.  ``scope="batch"`` instead computes the stats over the
@@ -424,24 +507,57 @@ def upsert_handler(out: str, table: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def changed_rows(spark: SparkSession, out: str, table: str, batch_id: int) -> DataFrame:
+    """Rows of ``table`` that micro-batch ``batch_id`` changed, as readers see them."""
+    t = TABLES[table]
+    name = table if store.exists(spark, store.partition_path(table_folder(out, table), batch_id)) or table not in _FROM_TOTALS else "totals"
+    log = _totals_log(spark, out, table) if name == "totals" and store.exists(spark, table_folder(out, name)) else store.read_log(spark, table_folder(out, table), t.schema)
+    rows = log.where(F.col(store.BATCH) == F.lit(batch_id)).select(*t.schema.names)
+    if newest_backfill(spark, out) is None:
+        return rows
+    return read_table(spark, out, table).join(rows.select(*t.keys), list(t.keys), "left_semi")
+
+
+def sending_handler(handle: Callable[[DataFrame, int], None], out: str, tables: tuple[str, ...],
+                    send: Callable[[str, DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``handle``, then ``send`` the rows it changed in each of ``tables``."""
+    def both(changed: DataFrame, batch_id: int) -> None:
+        handle(changed, batch_id)
+        for table in tables:
+            send(table, changed_rows(changed.sparkSession, out, table, batch_id), batch_id)
+    return both
+
+
 @dataclass(frozen=True)
 class StreamKpi:
-    """A KPI stream: its streaming aggregate and its per-batch handler."""
-    aggregate: Callable[[DataFrame], DataFrame]
-    handler: Callable[[str], Callable[[DataFrame, int], None]]
+    """A KPI stream: its streaming aggregate, its per-batch handler and the KPI tables it fills.
+
+    The aggregate takes decoded events and a watermark delay, the handler the
+    folder of tables and that delay in seconds.
+    """
+    aggregate: Callable[[DataFrame, str], DataFrame]
+    handler: Callable[[str, int], Callable[[DataFrame, int], None]]
     tables: tuple[str, ...]
 
 
+def _unwindowed(aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, str], DataFrame]:
+    return lambda decoded, delay: aggregate(decoded)
+
+
+def _upserts(table: str) -> Callable[[str, int], Callable[[DataFrame, int], None]]:
+    return lambda out, delay: upsert_handler(out, table)
+
+
 KPI_STREAMS: dict[str, StreamKpi] = {
-    "item": StreamKpi(item_second_counts, item_handler, ("item", "item_counts")),
-    "user": StreamKpi(user_totals_stream, user_handler, ("user", "avg", "user_count")),
-    "funnel": StreamKpi(funnel_counts, funnel_handler, ("funnel",)),
-    "active_users": StreamKpi(active_user_windows, lambda out: upsert_handler(out, "active_users"), ("active_users",)),
-    "revenue": StreamKpi(revenue_windows, lambda out: upsert_handler(out, "revenue"), ("revenue",)),
-    "category": StreamKpi(category_totals, lambda out: upsert_handler(out, "category"), ("category",)),
-    "rps": StreamKpi(rps_windows, lambda out: upsert_handler(out, "rps"), ("rps",)),
-    "totals": StreamKpi(keyed_totals, totals_handler, ("user", "avg", "user_count", "funnel", "category")),
-    "seconds": StreamKpi(second_counts, lambda out: item_handler(out, with_rps=True), ("item", "item_counts", "rps")),
+    "item": StreamKpi(item_second_counts, lambda out, delay: item_handler(out, delay_seconds=delay), ("item",)),
+    "user": StreamKpi(_unwindowed(user_totals_stream), lambda out, delay: user_handler(out), ("user", "avg")),
+    "funnel": StreamKpi(_unwindowed(funnel_counts), lambda out, delay: funnel_handler(out), ("funnel",)),
+    "active_users": StreamKpi(active_user_windows, _upserts("active_users"), ("active_users",)),
+    "revenue": StreamKpi(revenue_windows, _upserts("revenue"), ("revenue",)),
+    "category": StreamKpi(_unwindowed(category_totals), _upserts("category"), ("category",)),
+    "rps": StreamKpi(rps_windows, _upserts("rps"), ("rps",)),
+    "totals": StreamKpi(_unwindowed(keyed_totals), lambda out, delay: totals_handler(out), ("user", "avg", "funnel", "category")),
+    "seconds": StreamKpi(second_counts, lambda out, delay: item_handler(out, delay_seconds=delay, with_rps=True), ("item", "rps")),
 }
 
 # The whole job: every KPI table, from four queries.
@@ -463,18 +579,22 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 
 def start_kpi(decoded: DataFrame, kpi: str, out: str, checkpoint: str, available_now: bool = False,
               processing_time: str | None = None, handler: Callable[[DataFrame, int], None] | None = None,
-              ) -> StreamingQuery:
+              delay_seconds: int = DELAY, send: Callable[[str, DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the stream of one KPI from decoded events.
 
     ``out`` is the folder of KPI tables and ``checkpoint`` this query's own
     checkpoint folder.  ``available_now`` processes what is there and stops;
     otherwise the query runs on ``processing_time`` (or as fast as it can).
+    Windowed KPIs drop records that lag more than ``delay_seconds``.  ``send``
+    gets each table's name and changed rows after every micro-batch, and its id.
     """
     prefer_rocksdb(decoded.sparkSession)
     spec = KPI_STREAMS[kpi]
-    handle = handler or spec.handler(out)
+    handle = handler or spec.handler(out, delay_seconds)
+    if send:
+        handle = sending_handler(handle, out, spec.tables, send)
     first = store.run_of(decoded.sparkSession, checkpoint)
-    writer = (spec.aggregate(decoded).writeStream.outputMode("update")
+    writer = (spec.aggregate(decoded, f"{delay_seconds} seconds").writeStream.outputMode("update")
               .foreachBatch(lambda rows, batch_id: handle(rows, first + batch_id))
               .option("checkpointLocation", checkpoint)
               .queryName(f"kpi_{kpi}_{abs(hash(checkpoint)) % 10**8}"))
@@ -485,20 +605,19 @@ def start_kpi(decoded: DataFrame, kpi: str, out: str, checkpoint: str, available
     return writer.start()
 
 
-def start_all(decoded: DataFrame, out: str, checkpoints: str, **trigger) -> list[StreamingQuery]:
+def start_all(decoded: DataFrame, out: str, checkpoints: str, **options) -> list[StreamingQuery]:
     """Fan one decoded stream out to all eight KPI tables: the windowed KPIs
     each have their own query, the keyed totals share one; every query has
-    its own checkpoint."""
-    return [start_kpi(decoded, kpi, out, f"{checkpoints.rstrip('/')}/{kpi}", **trigger) for kpi in ALL_QUERIES]
+    its own checkpoint.  ``options`` are those of ``start_kpi``."""
+    return [start_kpi(decoded, kpi, out, f"{checkpoints.rstrip('/')}/{kpi}", **options) for kpi in ALL_QUERIES]
 
 
-def run_all(decoded: DataFrame, out: str, checkpoints: str, processing_time: str | None = None,
-            available_now: bool = False) -> None:
+def run_all(decoded: DataFrame, out: str, checkpoints: str, available_now: bool = False, **options) -> None:
     """Run the whole job: start every KPI query and block until one of them
     ends, then stop the others (a supervisor restarts the job, which resumes
     from the checkpoints).  With ``available_now`` every query finishes its
     available input first.  A failed query's error is raised."""
-    queries = start_all(decoded, out, checkpoints, processing_time=processing_time, available_now=available_now)
+    queries = start_all(decoded, out, checkpoints, available_now=available_now, **options)
     try:
         if available_now:
             for q in queries:

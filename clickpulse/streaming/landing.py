@@ -1,10 +1,11 @@
 """Land the raw topic as typed events, with corrupt records quarantined.
 
-Two file-sink queries read the topic: one appends every decoded record to the
-landed table, the other appends corrupt records with their raw payload to a
-quarantine table.  The file sink commits each micro-batch's files through its
-own metadata log, so a restart after a failure neither loses nor repeats rows,
-and readers (batch or streaming) see only committed files.
+One query reads and decodes the topic and appends every record to the landed
+table, corrupt ones with their raw payload.  Everything else reads that table
+as a stream: the quarantine, which takes the corrupt records, and the KPIs.
+The file sink commits each micro-batch's files through its own metadata log,
+so a restart after a failure neither loses nor repeats rows, and readers
+(batch or streaming) see only committed files.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.schema import EVENT_SCHEMA
 from clickpulse.sources.topic import decode_events
+from clickpulse.streaming.store import make_folder
 
 LANDED_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
@@ -29,23 +31,23 @@ def decode_topic(raw: DataFrame) -> DataFrame:
     return decode_events(raw, keep=("partition", "offset"))
 
 
-def start_landing(raw: DataFrame, landed: str, quarantine: str, checkpoints: str,
-                  available_now: bool = False) -> list[StreamingQuery]:
-    """Start the landing and quarantine queries over a raw topic stream."""
-    decoded = decode_topic(raw)
-    cols = [f.name for f in LANDED_SCHEMA.fields]
-    sinks = [
-        (decoded.select(*cols), landed, "landed"),
-        (decoded.where(F.col("is_corrupt")).select(*QUARANTINE_COLUMNS), quarantine, "quarantine"),
-    ]
-    queries = []
-    for rows, path, name in sinks:
-        writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("path", path).option("checkpointLocation", f"{checkpoints.rstrip('/')}/{name}"))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    return queries
+def _append(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_landing(raw: DataFrame, landed: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Start the query that decodes a raw topic stream into the landed table."""
+    payload = F.when(F.col("is_corrupt"), F.col("raw_value")).alias("raw_value")
+    return _append(decode_topic(raw).select(*LANDED_SCHEMA.names, payload), landed, checkpoint, available_now)
+
+
+def start_quarantine(spark: SparkSession, landed: str, quarantine: str, checkpoint: str,
+                     available_now: bool = False) -> StreamingQuery:
+    """Start the query that copies corrupt records with their raw payload from the landed table to the quarantine."""
+    make_folder(spark, landed)  # it may start before anything has landed
+    rows = spark.readStream.schema(T.StructType(LANDED_SCHEMA.fields + [T.StructField("raw_value", T.StringType())])).parquet(landed)
+    return _append(rows.where("is_corrupt").select(*QUARANTINE_COLUMNS), quarantine, checkpoint, available_now)
 
 
 def read_landed_stream(spark: SparkSession, landed: str) -> DataFrame:

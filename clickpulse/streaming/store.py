@@ -89,6 +89,11 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    fs, path = _fs_path(spark, folder)
+    fs.mkdirs(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, at = _fs_path(spark, path)
     return fs.exists(at) and fs.getFileStatus(at).isDirectory()

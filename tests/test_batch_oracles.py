@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import events, quality, store
+from clickpulse.plans import events, quality, shoppers, store
 from tests.compare import assert_same
 
 CASES = [
@@ -51,6 +51,13 @@ CASES = [
     (store.top_items, store.TOP_ITEMS_SQL),
     (store.cumulative_user_totals, store.CUMULATIVE_USER_TOTALS_SQL),
     (store.cumulative_category_totals, store.CUMULATIVE_CATEGORY_TOTALS_SQL),
+    (store.store_compaction, store.STORE_COMPACTION_SQL),
+    (quality.clean_events, quality.CLEAN_EVENTS_SQL),
+    (shoppers.shopper_visits, shoppers.SHOPPER_VISITS_SQL),
+    (shoppers.related_items, shoppers.RELATED_ITEMS_SQL),
+    (shoppers.recommended_items, shoppers.RECOMMENDED_ITEMS_SQL),
+    (shoppers.trending_items, shoppers.TRENDING_ITEMS_SQL),
+    (shoppers.retention_cohorts, shoppers.RETENTION_COHORTS_SQL),
 ]
 
 

@@ -1,12 +1,10 @@
-"""Multi-batch stream runs: restart, late drops, per-batch scopes, and the
-entry file's registry."""
+"""Multi-batch stream runs: restart, backfill between runs, search indices, late drops and per-batch scopes."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from _checks.clickpulse import replay
-from clickpulse.plans import streams
+from clickpulse.plans import replays, streams
 from clickpulse.streaming import kpi_streams, landing
 from clickpulse.sources.tables import event_messages
 
@@ -15,15 +13,15 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_restart_equals_one_run(spark, base):
-    restarted = replay.funnel_stream_restart(spark, base)
-    whole = streams.funnel_stream(spark, base)
+def test_restart_equals_one_run(spark, sf001):
+    restarted = replays.funnel_stream_restart(spark, sf001)
+    whole = streams.funnel_stream(spark, sf001)
     assert _rows(restarted) == _rows(whole)
 
 
-def test_rewriting_committed_batch_changes_nothing(spark, base, tmp_path):
+def test_rewriting_committed_batch_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "tables")
-    decoded = landing.decode_topic(event_messages(spark, base))
+    decoded = landing.decode_topic(event_messages(spark, sf001))
     counts = kpi_streams.funnel_counts(decoded)
     handler = kpi_streams.funnel_handler(out)
     handler(counts, 0)
@@ -32,31 +30,49 @@ def test_rewriting_committed_batch_changes_nothing(spark, base, tmp_path):
     assert _rows(kpi_streams.read_table(spark, out, "funnel")) == first
 
 
-def test_late_drops_account_for_every_record(spark, base):
-    drops = replay.stream_late_drops(spark, base)
+def _fields(df):
+    assert len(df.columns) == 5
+    return {tuple(r)[:3]: (r.value, r.estimate) for r in df.collect()}
+
+
+def _same_fields(got, want):
+    assert len(got) > 1000 and got.keys() == want.keys()
+    for key, (value, estimate) in want.items():
+        assert got[key][0] == value or abs(got[key][0] - value) <= 1e-9 * abs(value), key
+        assert (got[key][1] is None) == (estimate is None) and (estimate is None or abs(got[key][1] - estimate) <= 0.15 * estimate + 1), key
+
+
+def test_backfill_and_indices_hold_what_one_run_does(spark, sf0001):
+    whole = _fields(streams.kpi_stream_all(spark, sf0001))
+    _same_fields(_fields(replays.kpi_backfill_resume(spark, sf0001)), whole)
+    _same_fields(_fields(replays.kpi_index_stream(spark, sf0001)), whole)
+
+
+def test_late_drops_account_for_every_record(spark, sf001):
+    drops = replays.stream_late_drops(spark, sf001)
     assert drops.where(F.col("dropped") <= 0).count() == 0
     assert drops.where(F.col("counted") + F.col("dropped") != F.col("arrived")).count() == 0
 
 
-def test_item_stats_per_batch_laws(spark, base):
-    items = replay.item_stats_per_batch(spark, base)
+def test_item_stats_per_batch_laws(spark, sf001):
+    items = replays.item_stats_per_batch(spark, sf001)
     bad = items.where(~((F.col("min_per_sec") >= 1) & (F.col("min_per_sec") <= F.col("max_per_sec"))
                         & (F.col("max_per_sec") <= F.col("total_interactions"))))
     assert items.count() > 0 and bad.count() == 0
 
 
-def test_per_batch_scope_has_every_target(spark, base):
-    docs = replay.per_batch_scope_kpis(spark, base)
+def test_per_batch_scope_has_every_target(spark, sf001):
+    docs = replays.per_batch_scope_kpis(spark, sf001)
     targets = {r[0] for r in docs.select("index_name").distinct().collect()}
     assert targets == {"user", "avg", "funnel", "category"}
 
 
-def test_item_fold_equals_full_recount(spark, base, tmp_path):
+def test_item_fold_equals_full_recount(spark, sf001, tmp_path):
     from clickpulse.operators import kpis
     from clickpulse.sources.topic import read_topic_files
     src, out = str(tmp_path / "src"), str(tmp_path / "tables")
-    batches = replay.stage_by_arrival(spark, base, src)
-    assert batches > 5
+    batches = replays.stage_by_arrival(spark, sf001, src)
+    assert batches.chunks > 5 and batches.files == 1
     decoded = landing.decode_topic(read_topic_files(spark, src, max_files_per_trigger=1))
     kpi_streams.start_kpi(decoded, "item", out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
     folded = kpi_streams.read_table(spark, out, "item")
@@ -65,10 +81,10 @@ def test_item_fold_equals_full_recount(spark, base, tmp_path):
     assert _rows(folded) == _rows(recount.select(*folded.columns))
 
 
-def test_landing_restart_keeps_every_record_once(spark, base, tmp_path):
+def test_landing_restart_keeps_every_record_once(spark, sf001, tmp_path):
     from clickpulse.plans import streams as stream_jobs
     from clickpulse.sources.topic import read_topic_files
-    records = event_messages(spark, base)
+    records = event_messages(spark, sf001)
     sizes = records.groupBy("partition").agg(F.count(F.lit(1)).alias("_n"))
     halves = records.join(sizes, "partition").withColumn("_first", F.col("offset") < F.col("_n") / 2)
     src, folder = str(tmp_path / "src"), str(tmp_path / "land")
@@ -83,10 +99,10 @@ def test_landing_restart_keeps_every_record_once(spark, base, tmp_path):
     assert quarantined.count() == rows.where("is_corrupt").count()
 
 
-def test_shared_seconds_query_equals_separate_queries(spark, base, tmp_path):
+def test_shared_seconds_query_equals_separate_queries(spark, sf001, tmp_path):
     from clickpulse.sources.topic import read_topic_files
     src = str(tmp_path / "src")
-    replay.stage_by_arrival(spark, base, src, chunk_seconds=replay.LATE_CHUNK_SECONDS)
+    replays.stage_by_arrival(spark, sf001, src, chunk_seconds=replays.LATE_CHUNK_SECONDS)
 
     def run(kpi, name):
         out = str(tmp_path / name)

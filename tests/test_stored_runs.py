@@ -51,3 +51,31 @@ def test_newer_runs_win(spark):
         found = stored(spark, out, table)
         assert found and min(found) >= NOON + dt.timedelta(minutes=4), table
         assert rows in (None, len(found)), table
+
+
+def test_backfill_lasts_when_streams_resume(spark):
+    folder = tempfile.mkdtemp(prefix="clickpulse-store-")
+    out, source = f"{folder}/tables", f"{folder}/source"
+
+    def run(*parts):
+        for part in parts:
+            part.write.mode("append").parquet(source)
+        kpi_streams.run_all(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(source), out, f"{folder}/checkpoint", available_now=True)
+        time.sleep(1)
+
+    first, missed = events(spark, "u1", "A", 2), events(spark, "u1", "A", 4)
+    run(first, events(spark, "u2", "B", 1, 1))
+    # The backfill also counts events that the streams never got, and leaves out u2.
+    backfill(first.union(missed), out)
+    assert stored(spark, out, "user") == {"u1": (8,)}
+    run(events(spark, "u1", "A", 1, 2), events(spark, "u3", "C", 1, 3))
+    assert stored(spark, out, "user") == {"u1": (10,), "u3": (2,)}
+    assert stored(spark, out, "avg") == {"global": (6.0,)}
+    assert stored(spark, out, "item") == {"A": (2, 1, 10), "C": (1, 1, 2)}
+    assert {k: v[:4] for k, v in stored(spark, out, "funnel").items()} == {"A": (7, 0, 0, 3), "C": (1, 0, 0, 1)}
+    assert stored(spark, out, "category") == {"about A": (3, 6.0), "about C": (1, 2.0)}
+    assert stored(spark, out, "revenue") == {NOON: (4.0,), NOON + dt.timedelta(minutes=2): (2.0,), NOON + dt.timedelta(minutes=3): (2.0,)}
+    assert sum(n for n, in stored(spark, out, "rps").values()) == 12
+    before = {t: stored(spark, out, t) for t in ("item", "user", "avg", "funnel", "active_users", "revenue", "category", "rps")}
+    run()
+    assert before == {t: stored(spark, out, t) for t in before}
