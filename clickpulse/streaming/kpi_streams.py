@@ -178,8 +178,8 @@ def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False)
 
     User, funnel and category rows come from the changelog of the keyed
     totals, pruned to their kind's partitions, and from the table's own.
-    With ``stamped`` they carry ``updated_at``, the time of the micro-batch
-    that last changed the key (null in rows of the table's own changelog).
+    With ``stamped`` rows carry ``updated_at``: the time of the micro-batch
+    that last changed the key, or when its row was written.
     A backfill replaces all that streams had stored; what they count after it
     comes on top (``_join_backfill``).
     """
@@ -187,18 +187,20 @@ def read_table(spark: SparkSession, out: str, table: str, stamped: bool = False)
     cols = [f.name for f in t.schema.fields]
     backfill = newest_backfill(spark, out)
     parts = backfill.parts if backfill else lambda log, name: log
-    log = parts(store.read_log(spark, table_folder(out, table), t.schema), table)
-    if table in _FROM_TOTALS:
-        log = log.withColumn("updated_at", F.lit(None).cast("timestamp"))
-        if store.exists(spark, table_folder(out, "totals")):
-            log = log.unionByName(parts(_totals_log(spark, out, table), "totals"))
-        cols += ["updated_at"] * stamped
+    log = parts(store.read_log(spark, table_folder(out, table), t.schema, stamped), table)
+    if table in _FROM_TOTALS and store.exists(spark, table_folder(out, "totals")):
+        totals = parts(_totals_log(spark, out, table), "totals")
+        log = log.unionByName(totals if stamped else totals.drop("updated_at"))
+    cols += ["updated_at"] * stamped
     if backfill is None:
         rows = store.latest(log, t.keys)
     elif table in ("item", "avg"):
         log = log.where("part IN ('filled', 'fresh')").drop("part")
         if backfill.resumed(spark, out, table):
             changed = _recomputed(spark, out, table, backfill).withColumn(store.BATCH, F.lit(backfill.batch_id + 1))
+            if stamped:
+                grown = parts(store.read_log(spark, table_folder(out, table), t.schema, stamped), table).where("part = 'grown'")
+                changed = changed.join(grown.groupBy(*t.keys).agg(F.max("updated_at").alias("updated_at")), list(t.keys), "left")
             log = log.unionByName(changed.select(*log.columns))
         rows = store.latest(log, t.keys)
     else:

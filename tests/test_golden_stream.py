@@ -124,3 +124,12 @@ def test_keyed_rows_carry_update_time(spark, topic_folder, tmp_path):
     # u3 appears only in the first batch, u4 only in the second
     assert users["u3"] < users["u4"]
     assert kpi_streams.read_table(spark, out, "user").columns == ["user_id", "total_interactions"]
+
+
+def test_item_and_mean_rows_carry_update_time(spark, topic_folder, tmp_path):
+    tmp = str(tmp_path)
+    for kpi in ("item", "user"):
+        out = _run(spark, topic_folder, tmp, kpi)
+    items = {r.item_id: r.updated_at for r in kpi_streams.read_table(spark, out, "item", stamped=True).collect()}
+    mean = kpi_streams.read_table(spark, out, "avg", stamped=True).first()
+    assert items["ELE-00000"] == items["FAS-00001"] and None not in items.values() and mean.updated_at is not None
