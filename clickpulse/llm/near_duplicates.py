@@ -39,10 +39,9 @@ HUBS = (3, 12)
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Ids and shingle sets of the documents, some at a time."""
     for batch in batches:
-        texts = [x.as_py() or b"" for x in batch["text"].cast(pa.binary())]
         ids = batch["doc_id"].to_pylist()
-        for part in grouped(texts):
-            yield ids[part], list(shingle_sets(texts[part], words))
+        for part, texts in grouped(batch["text"]):
+            yield ids[part], list(shingle_sets(texts, words))
 
 
 def set_id(shingles: np.ndarray) -> int:

@@ -25,7 +25,7 @@ from clickpulse.llm.suffixes import repeated_windows
 from clickpulse.llm.working import working_table
 
 #: Spans that a shard's suffix array covers.
-SHARD = 8000
+SHARD = 2000
 _SPAN_RUN = "span long, first int, last int"
 
 
@@ -38,10 +38,10 @@ def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, rows = [x.as_py() for x in batch["text"].cast(pa.binary())], batch["row"].to_numpy()
-            for part in grouped(data):
-                begins = np.cumsum([0, *map(len, data[part])])
-                a = find_anchors(np.frombuffer(b"".join(data[part]), np.uint8), begins, window)
+            rows = batch["row"].to_numpy()
+            for part, data in grouped(batch["text"]):
+                begins = np.cumsum([0, *map(len, data)])
+                a = find_anchors(np.frombuffer(b"".join(data), np.uint8), begins, window)
                 yield pa.RecordBatch.from_arrays(
                     [_column(rows[part][a.text], pa.int64()), pa.array(a.start - begins[a.text], pa.int32()), pa.array(a.windows, pa.int32()),
                      _column(a.anchor, pa.int64()), _column(a.span, pa.int64())], names=["row", "start", "windows", "anchor", "span"])

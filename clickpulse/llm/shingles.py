@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at once, which bounds a task's memory.
-BYTES = 1 << 21
+BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = np.random.default_rng(5).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,7 +45,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(22, (n - 1).bit_length()))
+    return _powers(1 << max(20, (n - 1).bit_length()))
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +77,12 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def grouped(texts: list[bytes], most: int = BYTES) -> Iterator[slice]:
-    """Slices of ``texts`` that hold about ``most`` bytes, or one long text."""
+def grouped(column: pa.Array, most: int = BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """The texts of ``column`` as UTF-8, about ``most`` bytes or one long text at a time, and where they stand.  Null texts are empty."""
+    data = column.cast(pa.binary())
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > most:
-            yield slice(start, i)
+    for i, length in enumerate([*pc.binary_length(data).fill_null(0).to_pylist(), most + 1]):
+        if i > start and size + length > most:
+            yield slice(start, i), [x.as_py() or b"" for x in data[start:i]]
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+        size += length
