@@ -70,8 +70,13 @@ class Lexicon:
         if not self.terms:
             return 0.0, words
         found = [(end - length + 1, end, weight) for end, (length, weight) in self.automaton().iter(folded)]
-        harmless = [(start, end) for start, end, weight in found if weight is None]
-        return float(sum(w for start, end, w in found if w is not None and not any(a <= start and end <= b for a, b in harmless))), words
+        total, harmless = 0.0, len(folded)  # the earliest start of the exception phrases that end here or later
+        for start, end, weight in sorted(found, key=lambda f: (-f[1], f[2] is not None)):
+            if weight is None:
+                harmless = min(harmless, start)
+            elif start < harmless:
+                total += weight
+        return total, words
 
     def features(self, total: np.ndarray, words: np.ndarray) -> np.ndarray:
         return np.stack([np.ones(len(total)), np.log1p(total), np.log1p(100 * total / np.maximum(words, 20))], 1)

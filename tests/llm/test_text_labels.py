@@ -97,3 +97,20 @@ def test_data_that_strict_formats_miss(spark):
     clean = {r.doc_id: r.text for r in redact(docs).collect()}
     assert [clean[len(texts) + i] for i in range(len(missed))] == list(missed.values())
     assert clean[3].endswith("or 9807915762800003")
+
+
+def test_terms_inside_exceptions_against_all_pairs():
+    import random
+
+    from clickpulse.llm.toxicity import Lexicon, fold
+
+    rng = random.Random(4)
+    lexicon = Lexicon({"trash ": 1.0, "can": 2.0, "bag ": 4.0, "white trash ": 8.0})
+    for _ in range(200):
+        text = " ".join(rng.choices(["trash", "can", "bag", "white", "cannot", "x"], k=12))
+        folded = fold(text)
+        spans = lambda phrase: [(i, i + len(phrase)) for i in range(len(folded)) if folded.startswith(phrase, i)]
+        harmless = [s for phrase in lexicon.exceptions for s in spans(f" {phrase} ")]
+        expected = sum(w for term, w in lexicon.terms.items() for a, b in spans(" " + term) if not any(x <= a and b <= y for x, y in harmless))
+        assert lexicon.measure(text) == (expected, 12)
+    assert lexicon.measure("trash can " * 300_000 + "trash")[0] == 1.0
