@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,8 @@ from clickpulse.llm.working import working_table
 
 #: Splits text into contractions, letters, digits, other signs and white space before merging bytes.
 WORD_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: White space of more than this length is tokenized apart, as the pattern would look ahead from each of its places.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 END_OF_TEXT = "<|endoftext|>"
 #: Sequences that a task holds open.
 OPEN_SEQUENCES = 1024
@@ -38,6 +41,16 @@ def tokenizer(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encode: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of ``text``.  White space before a word is one token sequence up to its last character, and is whole at the end."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += [encode.encode_to_numpy(part, allowed_special="all") for part in (text[at:space.start()], text[space.start():end])]
+        at = end
+    return np.concatenate([*ids, encode.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -50,7 +63,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, length: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(encode, text.as_py() or ""), 0).astype("<u4")
                 first = (len(ids) - 1) % length + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, length)):
                     start = max(0, end - length)

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from clickpulse.llm.packing import OpenSequences, pack_documents
+from clickpulse.llm.packing import OpenSequences, pack_documents, token_ids, tokenizer
 from clickpulse.llm.queries import tokenizer_ranks
 
 TEXTS = [None, "", " ", "Hello  world\n\n it's 1234 ", "naïve été 漢字 🙂", "<|endoftext|> inside", "a" * 500, "x y " * 300, "\t\n  \r\n", "same", "same"]
@@ -55,3 +55,10 @@ def test_best_fit_leaves_little_room():
 def test_fullest_sequence_closes_first():
     packed = OpenSequences(10, 2)
     assert [packed.place(s) for s in (6, 7, 8, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 8)]
+
+
+def test_very_long_white_space_and_words():
+    encode, public = tokenizer(tokenizer_ranks()), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a" + " " * 5000 + "b", "a" + "\n" * 3000, " \n" * 2000 + ".x" + "\u3000" * 1500 + "é", " " * 1000 + "1", " " * 1200 + "\x1c" + " " * 1100 + "x"):
+        assert token_ids(encode, text).tolist() == public.encode(text, add_special_tokens=False).ids
+    assert len(token_ids(encode, " " * 2_000_000 + "b")) > 0 and len(token_ids(encode, "a" * 2_000_000)) > 0
