@@ -30,6 +30,8 @@ from clickpulse.llm.working import working_table
 FREQUENT = 1 << 20
 #: Shared shingles that a document may demand.
 MOST_SHARED = 4
+#: Bytes of text that a task should see at least when it looks for frequent shingles.
+SEEN = 1 << 25
 #: What comparing a pair costs, in looked-up shingles.
 COMPARISON = 50
 #: Random hubs of a shingle that documents meet, first and for those then still apart.
@@ -74,7 +76,10 @@ def describe(docs: DataFrame, words: int, often: int = 8) -> DataFrame:
         shingles, n = frequent()
         yield rows([None] * len(n), shingles, n)
 
-    return docs.mapInArrow(run, "doc_id long, node long, n long")
+    # Small files are read together: in a few documents no shingle would look frequent.
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // SEEN)
+    return docs.coalesce(tasks).mapInArrow(run, "doc_id long, node long, n long")
 
 
 def choose_prefix(counts: np.ndarray, percent: int) -> tuple[int, int]:
@@ -132,6 +137,17 @@ def may_meet(percent: int, size: Column, at: Column, size_2: Column, at_2: Colum
     return can_reach(percent, F.least(at, at_2) + 1, size, at, size_2, at_2)
 
 
+def early_enough(percent: int, shared: Column, size: Column, at: Column, size_2: Column, at_2: Column) -> Column:
+    """Whether a shingle at ``at`` and ``at_2`` can be among the first ``shared`` that two sets have in common if they are alike.
+
+    Alike sets share so many shingles that these first ones come early in both.
+    The closer the sets' sizes, the more they share, and the earlier that is.
+    """
+    total = percent * (size + size_2)
+    both = F.ceil(total / (100 + percent))
+    return (at < size - both + shared) & (at_2 < size_2 - both + shared)
+
+
 def parities(shingles: np.ndarray) -> np.ndarray:
     """Bits that tell whether an odd number of ``shingles`` falls to each.  Two
     sets differ in at least as many shingles as their bits do.  Larger sets
@@ -224,7 +240,8 @@ def apart_pairs(rooted: DataFrame, percent: int) -> DataFrame:
     other = rooted.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "need", "at", "root", "main")))
     # Of two documents at least one is apart from the shingle's main group; if both are, the pair counts once.
     once = (F.col("root_2") == F.col("main_2")) | (F.col("node") < F.col("node_2"))
-    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once & may_meet(percent, *map(F.col, ("size", "at", "size_2", "at_2"))))
+    pairs = (rooted.filter("root != main").join(other, "shingle").filter((F.col("root") != F.col("root_2")) & once & early_enough(percent, F.least("need", "need_2"), *map(F.col, ("size", "at", "size_2", "at_2")))
+                                                                     & may_meet(percent, *map(F.col, ("size", "at", "size_2", "at_2"))))
              .withColumn("first", F.col("node") < F.col("node_2")))
     pick = lambda yes, no: F.when(F.col("first"), F.col(yes)).otherwise(F.col(no))
     return (pairs.groupBy(pick("node", "node_2").alias("a"), pick("node_2", "node").alias("b"), pick("size", "size_2").alias("size"), pick("size_2", "size").alias("size_2"))

@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter
 
-from clickpulse.llm.near_duplicates import near_duplicates
+from clickpulse.llm.near_duplicates import describe, near_duplicates
 from clickpulse.llm.repeats import remove_repeats
 from clickpulse.llm.suffixes import repeated_windows
 
@@ -73,3 +73,11 @@ def test_repeated_windows_in_small_alphabets():
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(none).count() == 0 == remove_repeats(none).count()
+
+
+def test_frequent_shingles_do_not_depend_on_partitions(spark):
+    line = " ".join(f"license{i}" for i in range(20))
+    docs = [(i, f"{line} " * (i % 100 == 0) + " ".join(f"d{i}w{k}" for k in range(12))) for i in range(20_000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = [{r.node for r in describe(table.repartition(n), 5).filter("doc_id IS NULL").select("node").distinct().collect()} for n in (4, 211)]
+    assert len(found[0]) == 16 and found[0] == found[1]
