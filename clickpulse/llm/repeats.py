@@ -120,7 +120,7 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     if not n:
         return whole
     stretches = working_table(span_bytes(with_ids(texts, edges, "row"), edges, window).join(edges.select("span", "anchor", "times"), ["span", "anchor"]), "repeats-stretches")
-    many = F.col("times") > max(100, min(n // 200, SHARD))
+    many = F.col("times") > SHARD  # more than a suffix array should cover
     runs = runs_in_shards(stretches.filter(~many), max(1, n // SHARD), window).unionByName(runs_by_hash(stretches.filter(many), window))
     at_edges = (runs.join(edges.filter("copies = 1").select("span", "row", "start"), "span")
                 .select("row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")))
