@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 BUCKETS = 1 << 16
 #: What a switch of language costs, as a log probability.
@@ -220,5 +221,5 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found = label_texts(shared.value, [x or "" for x in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(found[c]) for c in found)], names=[*part.schema.names, *found.columns])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "lang_pred string", "score double", "spans string"])
+    schema = StructType([StructField(f.name, f.dataType) for f in kept.schema]).add("lang_pred", "string").add("score", "double").add("spans", "string")
     return kept.select(*fields).mapInArrow(label, schema)

@@ -114,3 +114,11 @@ def test_terms_inside_exceptions_against_all_pairs():
         expected = sum(w for term, w in lexicon.terms.items() for a, b in spans(" " + term) if not any(x <= a and b <= y for x, y in harmless))
         assert lexicon.measure(text) == (expected, 12)
     assert lexicon.measure("trash can " * 300_000 + "trash")[0] == 1.0
+
+
+def test_long_texts_of_numbers(spark):
+    # The card number is made up for the test.
+    texts = ["4111-1111-1111-1111, " * 50_000, "12 345 6789 " * 100_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean == {0: "<CARD>, " * 50_000, 1: texts[1]}
