@@ -24,7 +24,7 @@ BUCKETS = 1 << 16
 #: What a switch of language costs, as a log probability.
 SWITCH = 12.0
 #: Characters that are scored at once, which bounds a task's memory.
-CHARS = 1 << 20
+CHARS = 1 << 18
 #: First code point of each script's ranges; 0 stands for signs and any other script.
 SCRIPTS = [(0x41, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"), (0x600, "arabic"),
            (0x780, "other"), (0x900, "devanagari"), (0x980, "indic"), (0xE00, "thai"), (0xE80, "other"), (0x10A0, "georgian"), (0x1100, "hangul"),
