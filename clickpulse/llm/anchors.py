@@ -42,12 +42,13 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 @dataclass
 class Anchors:
     """Per anchor: the text's number, its first window's start (in all texts
-    joined), how many windows it has, its own hash, and that of its span, the
-    bytes of all its windows."""
+    joined), how many windows it has, how far behind that start it lies, its own
+    hash, and that of its span, the bytes of all its windows."""
 
     text: np.ndarray
     start: np.ndarray
     windows: np.ndarray
+    offset: np.ndarray
     anchor: np.ndarray
     span: np.ndarray
 
@@ -56,7 +57,7 @@ def find_anchors(data: np.ndarray, begins: np.ndarray, window: int) -> Anchors:
     """Anchors of the texts that lie one after the other in ``data``; ``begins`` has each one's start and the end of all."""
     none = np.empty(0, np.int64)
     if len(data) < window:
-        return Anchors(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return Anchors(none, none, none, none, none.astype(np.uint64), none.astype(np.uint64))
     hashes = Hashes(data)
     n = len(data) - ANCHOR + 1
     short = hashes.of(slice(0, n), slice(ANCHOR, ANCHOR + n))
@@ -72,10 +73,10 @@ def find_anchors(data: np.ndarray, begins: np.ndarray, window: int) -> Anchors:
     kept = np.cumsum(inside[:-1]) > 0
     start, at = start[kept], at[kept]
     if not len(start):
-        return Anchors(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return Anchors(none, none, none, none, none.astype(np.uint64), none.astype(np.uint64))
     new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(start) != 1)]))
     first, count = start[new], np.diff(np.append(new, len(start)))
     text = np.searchsorted(begins, first, "right") - 1
     # An anchor that two adjoining texts share can't occur: it lies within each of its windows.
     span = mix(hashes.of(first, first + count - 1 + window) + ((at[new] - first) << 32 | count).astype(np.uint64))
-    return Anchors(text, first, count, short[at[new]], span)
+    return Anchors(text, first, count, at[new] - first, short[at[new]], span)

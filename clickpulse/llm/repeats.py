@@ -4,21 +4,23 @@ Equal windows of text have equal anchors (see ``anchors``), so only anchors
 that occur twice need a look.  Where all windows of two anchors agree, a hash
 of their span settles it, which covers the inside of every repeated passage.
 At the edges spans differ: their text goes to shards by anchor, each shard gets
-a suffix array by induced sorting, and neighbours in it that agree for a whole
-window are repeats.
+a suffix array by induced sorting, and where neighbours in it have a whole
+window in common, that window is a repeat.  An anchor with more spans than a
+shard holds is first told apart by the text around it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.anchors import Hashes, find_anchors
+from clickpulse.llm.anchors import ANCHOR, find_anchors
 from clickpulse.llm.bloom import with_ids, without_ids
 from clickpulse.llm.shingles import grouped
 from clickpulse.llm.suffixes import repeated_windows
@@ -26,6 +28,8 @@ from clickpulse.llm.working import working_table
 
 #: Spans that a shard's suffix array covers.
 SHARD = 2000
+#: Windows that ``runs_by_context`` settles together, step by step; each size divides the one before.
+PIECES = (64, 16, 4, 1)
 _SPAN_RUN = "span long, first int, last int"
 
 
@@ -34,7 +38,7 @@ def _column(values: np.ndarray, kind: pa.DataType) -> pa.Array:
 
 
 def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
-    """A row per anchor of ``texts`` (row, text): row, start (byte of its first window), windows (their number), anchor and span (hashes)."""
+    """A row per anchor of ``texts`` (row, text): row, start (byte of its first window), windows (their number), offset (from there to the anchor), anchor and span (hashes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,9 +48,10 @@ def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
                 a = find_anchors(np.frombuffer(b"".join(data), np.uint8), begins, window)
                 yield pa.RecordBatch.from_arrays(
                     [_column(rows[part][a.text], pa.int64()), pa.array(a.start - begins[a.text], pa.int32()), pa.array(a.windows, pa.int32()),
-                     _column(a.anchor, pa.int64()), _column(a.span, pa.int64())], names=["row", "start", "windows", "anchor", "span"])
+                     pa.array(a.offset, pa.int32()), _column(a.anchor, pa.int64()), _column(a.span, pa.int64())],
+                    names=["row", "start", "windows", "offset", "anchor", "span"])
 
-    return texts.mapInArrow(run, "row long, start int, windows int, anchor long, span long")
+    return texts.mapInArrow(run, "row long, start int, windows int, offset int, anchor long, span long")
 
 
 def span_bytes(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
@@ -86,24 +91,35 @@ def runs_in_shards(spans: DataFrame, shards: int, window: int) -> DataFrame:
     return spans.groupBy(shard.alias("shard")).applyInArrow(run, _SPAN_RUN)
 
 
-def runs_by_hash(spans: DataFrame, window: int) -> DataFrame:
-    """As ``runs_in_shards``, for anchors with too many spans for one task: each window meets its equals by its hash."""
+def runs_by_context(spans: DataFrame, window: int) -> DataFrame:
+    """As ``runs_in_shards``, for anchors with too many spans for one task; ``offset`` says where the anchor lies in bytes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = []
-            for x in batch["bytes"]:
-                data = np.frombuffer(x.as_py(), np.uint8)
-                n = len(data) - window + 1
-                hashes.append(Hashes(data).of(slice(0, n), slice(window, window + n)).view(np.int64))
-            offsets = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*hashes, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch["span"], lists], names=["span", "hashes"])
-
-    each = working_table(spans.mapInArrow(run, "span long, hashes array<long>").select("span", F.posexplode("hashes").alias("at", "hash")), "repeats-windows")
-    again = each.groupBy("hash").count().filter("count > 1").select("hash")
-    by_span = each.join(again, "hash").groupBy("span").agg(F.array_sort(F.collect_set("at")).alias("at"))
-    return by_span.mapInArrow(lambda batches: (_runs(b["span"].to_pylist(), (x.values.to_numpy() for x in b["at"])) for b in batches), _SPAN_RUN)
+    Equal windows hold their anchor at the same place.  So the windows of a
+    span are cut into pieces by that place.  A piece is a repeat as a whole if
+    another span has the same one.  If others share only the bytes that all its
+    windows cover, it is cut again, one of each kind of piece; else it is done.
+    """
+    rows = spans.select("span", "anchor", "bytes", F.col("offset").alias("at"), F.col("offset").alias("most"))
+    runs = []
+    for size in PIECES:
+        least = F.col("most") - F.length("bytes") + window
+        low = F.col("piece") * size
+        high = F.least(low + size - 1, F.lit(window - ANCHOR))
+        numbers = F.sequence((F.col("least") / size).cast("int"), (F.col("most") / size).cast("int"))
+        pieces = rows.withColumn("least", least).withColumn("piece", F.explode(numbers))
+        first, last = F.greatest("least", low), F.least("most", high)
+        covered = F.substring("bytes", F.col("most") - low + 1, low + window - high)
+        own = F.substring("bytes", F.col("most") - last + 1, last - first + window)
+        pieces = working_table(pieces.select("span", "anchor", "at", last.alias("most"), first.alias("least"), own.alias("bytes"), F.xxhash64("anchor", "piece", covered).alias("covered"),
+                                             F.xxhash64("anchor", first, last, own).alias("whole")), "repeats-pieces")
+        alike = pieces.groupBy("covered", "whole").agg(F.count("*").alias("times"), F.min("span").alias("one"))
+        mixed = alike.groupBy("covered").agg((F.count("*") > 1).alias("mixed"))
+        met = working_table(pieces.join(alike.join(mixed, "covered").filter("times > 1 OR mixed").drop("covered"), "whole"), "repeats-shared")
+        runs.append(met.filter("times > 1").select("span", (F.col("at") - F.col("most")).alias("first"), (F.col("at") - F.col("least")).alias("last")))
+        rows = met.filter("mixed AND span = one").select("span", "anchor", "bytes", "at", "most")
+        if rows.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, runs)
 
 
 def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -111,7 +127,7 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     anchors = working_table(anchor_rows(texts, window), "repeats-anchors")
     again = anchors.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("span") != F.max("span")).alias("edge")).filter("times > 1")
     met = working_table(anchors.join(again, "anchor"), "repeats-met")
-    spans = working_table(met.groupBy("span", "anchor", "edge").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at"), F.max("times").alias("times"))
+    spans = working_table(met.groupBy("span", "anchor", "edge").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows", "offset")).alias("at"), F.max("times").alias("times"))
                           .select("span", "anchor", "edge", "copies", "times", "at.*"), "repeats-spans")
     whole = (met.join(spans.filter("copies > 1").select("span", "anchor"), ["span", "anchor"])
              .select("row", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last")))
@@ -119,9 +135,9 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     n = edges.count()
     if not n:
         return whole
-    stretches = working_table(span_bytes(with_ids(texts, edges, "row"), edges, window).join(edges.select("span", "anchor", "times"), ["span", "anchor"]), "repeats-stretches")
+    stretches = working_table(span_bytes(with_ids(texts, edges, "row"), edges, window).join(edges.select("span", "anchor", "offset", "times"), ["span", "anchor"]), "repeats-stretches")
     many = F.col("times") > SHARD  # more than a suffix array should cover
-    runs = runs_in_shards(stretches.filter(~many), max(1, n // SHARD), window).unionByName(runs_by_hash(stretches.filter(many), window))
+    runs = runs_in_shards(stretches.filter(~many), max(1, n // SHARD), window).unionByName(runs_by_context(stretches.filter(many), window))
     at_edges = (runs.join(edges.filter("copies = 1").select("span", "row", "start"), "span")
                 .select("row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")))
     return whole.unionByName(at_edges)

@@ -109,6 +109,23 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return induce(text, smaller, seeds[np.argsort(names, kind="stable")], letters)
 
 
+def common_prefixes(hashes: Hashes, order: np.ndarray, longest: int) -> np.ndarray:
+    """By place in the text: how many characters, up to ``longest``, a suffix
+    shares with the one before it in ``order``; 0 for all others."""
+    shared = np.zeros(len(hashes.sums), np.int32)
+    here, before = np.sort(order[1:]), np.empty(len(shared), np.int64)
+    before[order[1:]] = order[:-1]
+    there, length = before[here], np.zeros(len(here), np.int64)
+    step = 1 << longest.bit_length() - 1
+    while step:
+        able = np.flatnonzero(length + step <= longest)
+        a, b = here[able] + length[able], there[able] + length[able]
+        length[able[hashes.of(a, a + step) == hashes.of(b, b + step)]] += step
+        step >>= 1
+    shared[here] = length
+    return shared
+
+
 def repeated_windows(stretches: list[bytes], window: int) -> list[np.ndarray]:
     """For each stretch, which of its windows of ``window`` bytes occur again in any stretch."""
     sizes = np.array([len(s) for s in stretches])
@@ -123,9 +140,6 @@ def repeated_windows(stretches: list[bytes], window: int) -> list[np.ndarray]:
     starts[at] = True
     order = suffix_array(text, window)
     order = order[starts[order]]
-    content = Hashes(joined).of(order, order + window)
-    same = content[1:] == content[:-1]
-    again = np.zeros(len(text), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
+    again = common_prefixes(Hashes(joined), order, window) == window
+    again[order[:-1][again[order[1:]]]] = True
     return np.split(again[at], np.cumsum(counts)[:-1])

@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from clickpulse.llm import repeats
 from clickpulse.llm.near_duplicates import describe, near_duplicates
 from clickpulse.llm.repeats import remove_repeats
 from clickpulse.llm.suffixes import repeated_windows
@@ -45,7 +48,9 @@ def test_components(spark):
     assert got == {None: (1, None), **{i: (len(s), root[i]) for i, s in enumerate(sets)}}
 
 
-def test_removed_bytes(spark):
+@pytest.mark.parametrize("shard", [2000, 3])  # with 3, most anchors have too many spans for a shard
+def test_removed_bytes(spark, monkeypatch, shard):
+    monkeypatch.setattr(repeats, "SHARD", shard)
     rows = texts()
     data = [(t or "").encode() for t in rows]
     seen = Counter(t[i:i + 200] for t in data for i in range(len(t) - 199))
