@@ -4,8 +4,8 @@ Equal windows of text have equal anchors (see ``anchors``), so only anchors
 that occur twice need a look.  Where all windows of two anchors agree, a hash
 of their span settles it, which covers the inside of every repeated passage.
 At the edges spans differ: their text goes to shards by anchor, each shard gets
-a suffix array by induced sorting, and where neighbours in it have a whole
-window in common, that window is a repeat.  An anchor with more spans than a
+a suffix array by induced sorting, and neighbours in it that agree for a whole
+window are repeats.  An anchor with more spans than a
 shard holds is first told apart by the text around it.
 """
 
