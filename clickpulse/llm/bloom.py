@@ -26,9 +26,9 @@ class BloomFilter:
     def positions(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(self.seed + i)), F.lit(self.n_bits)) for i in range(self.n_hashes)]
 
-    def accepts(self, key: Column) -> Column:
-        """True for every encoded key and for a few others."""
-        bits = self.words.scalar()
+    def accepts(self, key: Column, bits: Column | None = None) -> Column:
+        """True for every encoded key and for a few others.  ``bits`` is the column of ``words`` where it is joined."""
+        bits = self.words.scalar() if bits is None else bits
         found = F.lit(True)
         for at in self.positions(key):
             word = F.element_at(bits, F.shiftright(at, 6).cast("int") + 1)
@@ -36,6 +36,16 @@ class BloomFilter:
         return found
 
 
+    def select(self, rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+        """The ``rows`` whose ``key`` is accepted, or with "left_anti" the others.
+
+        The filter is broadcast once.  An expression would hold a copy of it for
+        each hash, in the driver and in what every stage is sent.
+        """
+        bits = self.words.select(F.col("words").alias("_bloom_words"))
+        return rows.join(F.broadcast(bits), self.accepts(F.col(key), F.col("_bloom_words")), how)
+
+
 def bloom_filter(keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> BloomFilter:
     """Encode column ``key`` of ``keys``.  Bits are combined where the keys
     lie; only the filter itself, of a size fixed by ``n_keys``, comes together."""
@@ -53,11 +63,12 @@ def bloom_filter(keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> Bloo
 
 def _split(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows that may be in ``ids``, and those that surely aren't (None: not told apart)."""
+    ids = ids.select(key).distinct()
     n, n_hashes = ids.count(), 7
     if n * n_hashes / math.log(2) > MAX_FILTER_BITS:
         return rows, None
-    may = F.coalesce(bloom_filter(ids.select(F.col(key).alias("key")), n, n_hashes, seed=1).accepts(F.col(key)), F.lit(False))
-    return rows.filter(may), rows.filter(~may)
+    known = bloom_filter(ids.select(F.col(key).alias("key")), n, n_hashes, seed=1)
+    return known.select(rows, key), known.select(rows, key, "left_anti")
 
 
 def perhaps_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
