@@ -114,3 +114,12 @@ def test_shared_seconds_query_equals_separate_queries(spark, sf001, tmp_path):
     shared, item_only, rps_only = run("seconds", "shared"), run("item", "item"), run("rps", "rps")
     assert _rows(kpi_streams.read_table(spark, shared, "rps")) == _rows(kpi_streams.read_table(spark, rps_only, "rps"))
     assert _rows(kpi_streams.read_table(spark, shared, "item")) == _rows(kpi_streams.read_table(spark, item_only, "item"))
+
+
+def test_state_has_as_many_partitions_as_asked_for(spark, sf0001, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = kpi_streams.start_kpi(streams.topic_table_stream(spark, sf0001), "rps", str(tmp_path / "tables"), str(tmp_path / "ckpt"),
+                                  available_now=True, state_partitions=3)
+    query.awaitTermination()
+    assert {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
