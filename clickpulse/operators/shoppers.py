@@ -13,6 +13,8 @@ from clickpulse.functions.columns import epoch_floor, utc_date
 
 #: Items of one shopper that are paired in one go.
 PAIRED = 512
+#: Shoppers with more items than that whose pairs are counted from marks on the items instead.
+WIDEST = 8
 
 
 def visits(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
@@ -69,16 +71,41 @@ def ranked(rows: DataFrame, key: str, order: list, k: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= k)
 
 
+def widest_shoppers(views: DataFrame) -> DataFrame:
+    """(user_id, bit): up to ``WIDEST`` shoppers with the most items, of those with more than ``PAIRED``, numbered from 0."""
+    sizes = views.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED)
+    most = sizes.orderBy(F.desc("n"), "user_id").limit(WIDEST)
+    return most.agg(F.collect_list("user_id").alias("users")).select(F.posexplode("users").alias("bit", "user_id"))
+
+
 def related_items(views: DataFrame, k: int = 10) -> DataFrame:
-    """For each item the ``k`` whose viewers are most alike: shoppers who viewed both, by those who viewed either."""
-    viewers = views.groupBy("item_id").agg(F.count("*").alias("n"))
-    of = lambda side: viewers.select(F.col("item_id").alias(side), F.col("n").alias(f"n_{side}"))
-    pairs = (shared_shoppers(views).join(of("a"), "a").join(of("b"), "b")
-             .withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))))
-    one_way = lambda x, y: F.struct(F.col(x).alias("item_id"), F.col(y).alias("related_item_id"), F.col("shared").alias("shared_shoppers"), "similarity")
-    both = pairs.select(F.inline(F.array(one_way("a", "b"), one_way("b", "a"))))
-    return (ranked(both, "item_id", [F.desc("similarity"), "related_item_id"], k)
-            .select("item_id", "rank", "related_item_id", "shared_shoppers", "similarity"))
+    """For each item the ``k`` whose viewers are most alike: shoppers who viewed both, by those who viewed either.
+
+    A shopper with much of the catalog would pair nearly all items.  So items
+    are marked with the widest shoppers who viewed them, and only the others'
+    pairs are made; marks that two items share count on top.  Of the items
+    that share nothing but marks with a given one, those with the fewest
+    viewers are the most alike.  So the first few of each set of marks will do.
+    """
+    widest = F.broadcast(widest_shoppers(views))
+    mark = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("bit")))
+    items = views.join(widest, "user_id", "left").groupBy("item_id").agg(F.count("*").alias("n"), F.coalesce(mark, F.lit(0)).alias("marks"))
+    item = F.struct("item_id", "n", "marks")
+    others = views.join(widest, "user_id", "left_anti").join(items, "item_id").select("user_id", item.alias("item_id"))
+    in_common = F.bit_count(F.col("a.marks").bitwiseAND(F.col("b.marks"))).cast("long")
+    pairs = shared_shoppers(others).select(F.inline(F.array(F.struct("a", "b", "shared"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))))
+    marked = items.where("marks != 0")
+    fewest = ranked(marked, "marks", ["n", "item_id"], k + 1).select(item.alias("b"))  # one may be the item itself
+    by_marks = marked.select(item.alias("a")).join(F.broadcast(fewest), (in_common > 0) & (F.col("a.item_id") != F.col("b.item_id")))
+    shared = F.col("shared") + in_common
+    both = (pairs.unionByName(by_marks.withColumn("shared", F.lit(0).cast("long")))
+            .select(F.col("a.item_id").alias("item_id"), F.col("b.item_id").alias("related_item_id"), shared.alias("shared_shoppers"),
+                    (shared / (F.col("a.n") + F.col("b.n") - shared)).alias("similarity")))
+    order = [F.desc("similarity"), "related_item_id"]
+    # An item may come from both, by marks with too small a number; twice as many rows hold the first k.
+    first = (ranked(both, "item_id", order, 2 * k).groupBy("item_id", "related_item_id")
+             .agg(F.max("shared_shoppers").alias("shared_shoppers"), F.max("similarity").alias("similarity")))
+    return ranked(first, "item_id", order, k).select("item_id", "rank", "related_item_id", "shared_shoppers", "similarity")
 
 
 def recommended_items(views: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:

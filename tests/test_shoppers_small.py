@@ -31,3 +31,19 @@ def test_shoppers_with_many_items_are_counted_whole(spark):
             expected[pair] = expected.get(pair, 0) + 1
     got = {(r.a, r.b): r.shared for r in shoppers.shared_shoppers(views).collect()}
     assert got == expected
+
+
+def test_shoppers_with_much_of_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "PAIRED", 12)
+    monkeypatch.setattr(shoppers, "WIDEST", 2)
+    rng = random.Random(5)
+    seen = {f"wide{i}": set(rng.sample(range(60), n)) for i, n in enumerate((55, 40, 30))}
+    seen |= {f"u{i}": set(rng.sample(range(64), rng.randint(1, 4))) for i in range(40)}
+    views = spark.createDataFrame([(u, f"i{x:02}") for u, items in seen.items() for x in items], "user_id string, item_id string")
+    assert {r.user_id for r in shoppers.widest_shoppers(views).collect()} == {"wide0", "wide1"}
+    by_item = {x: {u for u, items in seen.items() if x in items} for x in range(64)}
+    want = set()
+    for a, users in by_item.items():
+        alike = sorted((-len(users & by_item[b]) / len(users | by_item[b]), f"i{b:02}", len(users & by_item[b])) for b in by_item if b != a and users & by_item[b])
+        want |= {(f"i{a:02}", rank, b, shared, -less) for rank, (less, b, shared) in enumerate(alike[:10], 1)}
+    assert {tuple(r) for r in shoppers.related_items(views).collect()} == want
