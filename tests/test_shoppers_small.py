@@ -47,3 +47,11 @@ def test_shoppers_with_much_of_the_catalog(spark, monkeypatch):
         alike = sorted((-len(users & by_item[b]) / len(users | by_item[b]), f"i{b:02}", len(users & by_item[b])) for b in by_item if b != a and users & by_item[b])
         want |= {(f"i{a:02}", rank, b, shared, -less) for rank, (less, b, shared) in enumerate(alike[:10], 1)}
     assert {tuple(r) for r in shoppers.related_items(views).collect()} == want
+
+
+def test_recommendations_count_the_widest_shopper(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "PAIRED", 2)
+    monkeypatch.setattr(shoppers, "WIDEST", 1)
+    views = spark.createDataFrame([*(("wide", i) for i in "abcd"), ("u", "a"), ("u", "b"), ("v", "a")], "user_id string, item_id string")
+    got = shoppers.recommended_items(views, shoppers.related_items(views)).collect()
+    assert {tuple(r) for r in got} == {("u", 1, "c", "b", 1 / 2), ("u", 2, "d", "b", 1 / 2), ("v", 1, "b", "a", 2 / 3), ("v", 2, "c", "a", 1 / 3), ("v", 3, "d", "a", 1 / 3)}
