@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickpulse.llm import queries
+from clickpulse.llm import personal_data, queries
 from clickpulse.llm.language import best_labels, fit_languages, label_languages
 from clickpulse.llm.personal_data import KINDS, as_text, find_personal_data, redact
 from clickpulse.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
@@ -99,6 +99,16 @@ def test_data_that_strict_formats_miss(spark):
     assert clean[3].endswith("or 9807915762800003")
 
 
+def test_every_example_teaches(spark, monkeypatch):
+    # The number and the words around it are made up for the test.
+    examples = []
+    monkeypatch.setattr(personal_data, "working_table", lambda df, job: examples.append(df) or df)
+    known = spark.range(30000).selectExpr("3 kind", "'+1 826 555 4081' value", "'ring ' before", "' now' after", "0 part")
+    wrong = personal_data.with_features(known).limit(1)
+    assert personal_data.fit_judge(known, wrong) is None  # all lie in one part
+    assert examples[0].agg(F.sum("n")).first()[0] == 5 * 30000 + 1
+
+
 def test_terms_inside_exceptions_against_all_pairs():
     import random
 
