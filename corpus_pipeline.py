@@ -20,6 +20,8 @@ from clickpulse.sources.tables import read_table
 
 #: The columns of documents that stages read or change.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: The least score of a text's main language with which a document stays.
+SURE = 0.65
 
 
 def set_apart(docs: DataFrame) -> DataFrame:
@@ -34,9 +36,17 @@ def put_back(kept: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and those without a letter, and fill in ``lang`` where it is null and a language is known."""
+    """Keep documents that are mostly in one known language, and fill in ``lang`` where it is null.
+
+    Texts that are null, have no letter, or mix or belong to no language, such
+    as encoded data, go.  Where no document names its language, none is known
+    and all texts with a letter stay.
+    """
     lettered = set_apart(docs).filter(F.col("text").rlike(r"\p{L}"))
-    labelled = language.label_languages(lettered, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    labelled = language.label_languages(lettered, model)
+    if model.languages:
+        labelled = labelled.filter(F.col("score") >= SURE)
     return put_back(labelled.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))), docs)
 
 

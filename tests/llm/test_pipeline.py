@@ -16,6 +16,13 @@ def test_documents_without_a_known_language_stay(spark):
     assert kept(more) == {0: "en", 3: "el", 9: "en"}
 
 
+def test_only_documents_in_one_language_stay(spark):
+    english, greek = "the water and the land are good for all of you", "το νερό και η γη είναι καλά για όλους εσάς"
+    rows = [(1, english, "en", "web", 5), (2, greek, "el", "web", 5), (3, f"{english} {greek}", None, "web", 5), (4, f"{greek} and", None, "web", 5)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (2, "el"), (4, "el")]
+
+
 WIDE = f"{SCHEMA}, score double, `lang_pred` string, spans string, known int, base string, _id int, `a.b` string, component_id int"
 #: Texts, addresses and numbers are made up for the test.
 LONG = "the river runs past the old mill and under the stone bridge where children fish on warm days of late summer"
