@@ -6,15 +6,25 @@ an item with very many events becomes few rows before anything is ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import epoch_floor, utc_date
+from clickpulse.session import run_folder
 
 #: Items of one shopper that are paired in one go.
 PAIRED = 512
 #: Shoppers with more items than that whose pairs are counted from marks on the items instead.
 WIDEST = 8
+#: Items of one shopper whose suggestions are compared in one task.
+COMPARED = 10_000
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` once for the steps that read them, and read them back."""
+    folder = run_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def visits(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
@@ -47,6 +57,20 @@ def item_views(events: DataFrame) -> DataFrame:
             .select("user_id", "item_id").distinct())
 
 
+def numbered_items(views: DataFrame) -> DataFrame:
+    """(number, item_id) of each viewed item.  Numbers are in the order of the ids, and much cheaper to compare and send."""
+    in_order = views.select("item_id").distinct().orderBy("item_id")
+    return stored(in_order.select(F.monotonically_increasing_id().alias("number"), "item_id"), "numbered_items")
+
+
+def with_ids(rows: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the ids of ``items`` instead of their numbers in ``columns``."""
+    for column in columns:
+        ids = items.select(F.col("number").alias(column), F.col("item_id").alias("id"))
+        rows = rows.join(ids, column).select(*(F.col("id").alias(c) if c == column else c for c in rows.columns))
+    return rows
+
+
 def shared_shoppers(views: DataFrame) -> DataFrame:
     """(a, b, shared): how many shoppers viewed both items, for each pair a < b with any.
 
@@ -55,14 +79,18 @@ def shared_shoppers(views: DataFrame) -> DataFrame:
     catalog is thus spread over many tasks.  Pairs are counted where they are
     made, so what travels is bounded by the pairs of items, not of views.
     """
+    # At most one row for each PAIRED views, so it is small.
     sizes = views.groupBy("user_id").agg(F.ceil(F.count("*") / PAIRED).alias("lists")).where("lists > 1")
-    part = F.pmod(F.xxhash64("item_id"), F.coalesce("lists", F.lit(1)))
-    lists = (views.join(sizes, "user_id", "left").groupBy("user_id", part.alias("part")).agg(F.collect_list("item_id").alias("items")))
-    other = lists.select("user_id", F.col("part").alias("other_part"), F.col("items").alias("other_items"))
-    work = lists.join(other, "user_id").where("part <= other_part").repartition("user_id", "part", "other_part")
-    pairs = (work.select("part", "other_part", F.explode("items").alias("one"), "other_items")
-             .select("part", "other_part", "one", F.explode("other_items").alias("two"))
-             .where("part < other_part OR one < two"))
+    lists = F.coalesce("lists", F.lit(1))
+    listed = (views.join(F.broadcast(sizes), "user_id", "left")
+              .select("user_id", "item_id", F.pmod(F.xxhash64("item_id"), lists).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), lists - 1)).alias("other")))
+    work = (listed.select("user_id", "item_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            .groupBy("user_id", "low", "high")
+            .agg(F.collect_list(F.when(F.col("part") == F.col("low"), F.col("item_id"))).alias("items"),
+                 F.collect_list(F.when(F.col("part") == F.col("high"), F.col("item_id"))).alias("other_items")))
+    pairs = (work.select("low", "high", F.explode("items").alias("one"), "other_items")
+             .select("low", "high", "one", F.explode("other_items").alias("two"))
+             .where("low < high OR one < two"))
     return pairs.groupBy(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).agg(F.count("*").alias("shared"))
 
 
@@ -103,20 +131,58 @@ def related_items(views: DataFrame, k: int = 10) -> DataFrame:
                     (shared / (F.col("a.n") + F.col("b.n") - shared)).alias("similarity")))
     order = [F.desc("similarity"), "related_item_id"]
     # An item may come from both, by marks with too small a number; twice as many rows hold the first k.
-    first = (ranked(both, "item_id", order, 2 * k).groupBy("item_id", "related_item_id")
+    first = (ranked(both.repartition("item_id"), "item_id", order, 2 * k).groupBy("item_id", "related_item_id")
              .agg(F.max("shared_shoppers").alias("shared_shoppers"), F.max("similarity").alias("similarity")))
     return ranked(first, "item_id", order, k).select("item_id", "rank", "related_item_id", "shared_shoppers", "similarity")
 
 
-def recommended_items(views: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:
-    """For each shopper up to ``k`` items related to viewed ones but not viewed yet, with the viewed item that suggests each most."""
-    because = F.min(F.struct((-F.col("similarity")).alias("less"), "item_id"))
-    suggested = (views.join(related.select("item_id", "related_item_id", "similarity"), "item_id")
-                 .groupBy("user_id", F.col("related_item_id").alias("suggested")).agg(because.alias("because"))
-                 .select("user_id", F.col("suggested").alias("item_id"), F.col("because.item_id").alias("because_item_id"),
-                         (-F.col("because.less")).alias("similarity")))
-    return (ranked(suggested.join(views, ["user_id", "item_id"], "left_anti"), "user_id", [F.desc("similarity"), "item_id"], k)
-            .select("user_id", "rank", "item_id", "because_item_id", "similarity"))
+def recommended_items(views: DataFrame, related: DataFrame, k: int = 10, items: DataFrame | None = None) -> DataFrame:
+    """For each shopper up to ``k`` items related to viewed ones but not viewed yet, with the viewed item that suggests each most.
+
+    All related pairs are put in order once, the most alike first.  A pair's
+    place in that order then stands for its items and similarity: an item's
+    first place is its best reason, and a shopper's first places are the
+    recommendations.  A view brings all that its item suggests as one row.
+    Where one item alone suggests ``k`` new ones, whatever comes after those
+    is left out before the rest is sorted.  What is suggested to a shopper
+    with very many items is compared in several tasks.
+
+    Where ``views`` and ``related`` hold numbers, ``items`` has their ids (see ``numbered_items``).
+    """
+    pairs = stored(related.select("item_id", "related_item_id", "similarity"), "related_items")
+    in_order = pairs.orderBy(F.desc("similarity"), "related_item_id", "item_id")
+    placed = stored(in_order.withColumn("place", F.monotonically_increasing_id()), "related_in_order")
+    suggested = (placed.groupBy("item_id").agg(F.collect_list(F.struct("related_item_id", "place")).alias("s"))
+                 .select("item_id", F.col("s.related_item_id").alias("items"), F.col("s.place").alias("places")))
+    # At most one row for each COMPARED views, so it is small.
+    wide = views.groupBy("user_id").agg(F.ceil(F.count("*") / COMPARED).alias("parts")).where("parts > 1")
+    brought = views.join(suggested, "item_id", "left").join(F.broadcast(wide), "user_id", "left")
+
+    def piece(part: Column, viewed: Column, items: Column, places: Column) -> Column:
+        return F.struct(part.alias("part"), viewed.alias("viewed"), items.alias("items"), places.alias("places"))
+
+    def part_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), "parts")
+
+    item, nothing = F.col("item_id"), F.lit(None)
+    whole = F.array(piece(F.lit(0).cast("long"), item, F.col("items"), F.col("places")))
+    one_each = F.transform(F.arrays_zip("items", "places"), lambda s: piece(part_of(s["items"]), nothing, F.array(s["items"]), F.array(s["places"])))
+    apart = F.concat(F.array(piece(part_of(item), item, nothing, nothing)), F.coalesce(one_each, F.array()))
+    lists = (brought.select("user_id", F.inline(F.when(F.col("parts").isNull(), whole).otherwise(apart)))
+             .repartition("user_id", "part").groupBy("user_id", "part")  # lists of lists would be larger to send
+             .agg(F.collect_list("viewed").alias("viewed"), F.collect_list("items").alias("items"), F.collect_list("places").alias("places")))
+    enough = F.array_min(F.zip_with("items", "places", lambda i, p: F.when((F.size(i) >= k) & ~F.arrays_overlap(i, F.col("viewed")), F.array_max(p))))
+    every = (lists.select("user_id", "viewed", enough.alias("enough"), F.flatten("places").alias("place"), F.flatten("items").alias("item"))
+             .select("user_id", "viewed", "enough", F.arrays_zip("place", "item").alias("s")))
+    near = F.when(F.col("enough").isNull(), F.col("s")).otherwise(F.filter("s", lambda s: s["place"] <= F.col("enough")))
+    in_turn = every.select("user_id", "viewed", F.sort_array(near).alias("s"))
+    new = F.slice(F.array_except("s.item", "viewed"), 1, k)  # still in order, each once
+    first = in_turn.select("user_id", F.explode(F.transform(new, lambda i: F.get("s.place", F.array_position("s.item", i).cast("int") - 1))).alias("place"))
+    # Led by a number, rows sort faster than by names alone.
+    best = Window.partitionBy(F.xxhash64("user_id"), "user_id").orderBy("place")
+    named = placed if items is None else with_ids(placed, items, "item_id", "related_item_id")
+    return (first.select("user_id", "place", F.row_number().over(best).alias("rank")).where(F.col("rank") <= k).join(named, "place")
+            .select("user_id", "rank", F.col("related_item_id").alias("item_id"), F.col("item_id").alias("because_item_id"), "similarity"))
 
 
 def trending_items(events: DataFrame, k: int = 10) -> DataFrame:

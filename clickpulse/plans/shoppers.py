@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import shoppers
-from clickpulse.session import run_folder
 from clickpulse.sources.tables import shop_events
 
 
@@ -26,16 +26,17 @@ FROM v GROUP BY user_id, visit
 """
 
 
-def _views(spark: SparkSession, base: str) -> DataFrame:
-    """The distinct (shopper, item) views, written once for the steps that read them."""
-    folder = run_folder(spark, "item_views")
-    shoppers.item_views(shop_events(spark, base, ["user_id", "item_id", "interaction_type"])).write.parquet(folder)
-    return spark.read.schema("user_id string, item_id string").parquet(folder)
+def _views(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct (shopper, item) views, with items as numbers, and the items' ids; both written once for the steps that read them."""
+    views = shoppers.item_views(shop_events(spark, base, ["user_id", "item_id", "interaction_type"]))
+    items = shoppers.numbered_items(views)
+    return shoppers.stored(views.join(items, "item_id").select("user_id", F.col("number").alias("item_id")), "item_views"), items
 
 
 def related_items(spark: SparkSession, base: str) -> DataFrame:
     """For each item the ten most often viewed by the same shoppers."""
-    return shoppers.related_items(_views(spark, base))
+    views, items = _views(spark, base)
+    return shoppers.with_ids(shoppers.related_items(views), items, "item_id", "related_item_id")
 
 
 RELATED_ITEMS_SQL = """
@@ -53,8 +54,8 @@ SELECT item_id, rank, related_item_id, shared_shoppers, similarity FROM r WHERE
 
 def recommended_items(spark: SparkSession, base: str) -> DataFrame:
     """For each shopper up to ten items they have not viewed, each with the viewed item that suggests it."""
-    views = _views(spark, base)
-    return shoppers.recommended_items(views, shoppers.related_items(views))
+    views, items = _views(spark, base)
+    return shoppers.recommended_items(views, shoppers.related_items(views), items=items)
 
 
 RECOMMENDED_ITEMS_SQL = f"""

@@ -55,3 +55,25 @@ def test_recommendations_count_the_widest_shopper(spark, monkeypatch):
     views = spark.createDataFrame([*(("wide", i) for i in "abcd"), ("u", "a"), ("u", "b"), ("v", "a")], "user_id string, item_id string")
     got = shoppers.recommended_items(views, shoppers.related_items(views)).collect()
     assert {tuple(r) for r in got} == {("u", 1, "c", "b", 1 / 2), ("u", 2, "d", "b", 1 / 2), ("v", 1, "b", "a", 2 / 3), ("v", 2, "c", "a", 1 / 3), ("v", 3, "d", "a", 1 / 3)}
+
+
+def test_recommendations_are_compared_by_place(spark, monkeypatch, capsys):
+    monkeypatch.setattr(shoppers, "COMPARED", 9)
+    rng = random.Random(3)
+    seen = {"wide": set(rng.sample(range(40), 25))} | {f"u{i}": set(rng.sample(range(40), rng.randint(1, 8))) for i in range(60)}
+    views = spark.createDataFrame([(u, f"i{x:02}") for u, own in seen.items() for x in own], "user_id string, item_id string")
+    items = shoppers.numbered_items(views)
+    numbered = views.join(items, "item_id").select("user_id", items.number.alias("item_id"))
+    related = shoppers.related_items(views)
+    pairs = [(-r.similarity, r.related_item_id, r.item_id) for r in related.collect()]
+    want = set()
+    for user, own in seen.items():
+        own, best = {f"i{x:02}" for x in own}, {}
+        for less, new, because in sorted(p for p in pairs if p[2] in own and p[1] not in own):
+            best.setdefault(new, (user, len(best) + 1, new, because, -less))
+        want |= set([*best.values()][:10])
+    got = shoppers.recommended_items(views, related)
+    assert {tuple(r) for r in got.collect()} == want
+    assert {tuple(r) for r in shoppers.recommended_items(numbered, shoppers.related_items(numbered), items=items).collect()} == want
+    got.explain()
+    assert "SortAggregate" not in capsys.readouterr().out  # it would sort every suggestion to every shopper
